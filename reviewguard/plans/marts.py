@@ -69,3 +69,108 @@ def top_bursty_critics(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         .limit(k)
         .select("critic_name", "max_reviews_in_7d", "burst_review_count", "review_count", "burst_share")
     )
+
+
+def data_test_relations(data: ReviewData, include_corpus: bool = True) -> dict[str, DataFrame]:
+    rel = {
+        "stage_reviews": data.staged,
+        "stage_movies": data.movies,
+        "build_marts": data.mart,
+        "critic_dimension": data.dimension,
+        "burst_activity": data.burst,
+    }
+    if include_corpus:
+        rel["sentiment_corpus"] = data.corpus
+    return rel
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seventeen declared data tests over the built relations."""
+    from reviewguard.operators.quality import check_constraints
+
+    return check_constraints(spark, data_test_relations(ReviewData(spark, data_dir)))
+
+
+class BuildResult:
+    """Outcome of a full mart build: where the marts went and the data tests."""
+
+    def __init__(self, mart_path: str, dimension_path: str, tests: list, failed: list):
+        self.mart_path = mart_path
+        self.dimension_path = dimension_path
+        self.tests = tests
+        self.failed = failed
+
+    @property
+    def ok(self) -> bool:
+        return not self.failed
+
+
+def build_marts_to(spark: SparkSession, data_dir: str, target: str) -> BuildResult:
+    """Full refresh: stage, write the feature mart and critic dimension under
+    ``target``, then run the data tests on the written tables.
+
+    The staged reviews and daily activity are written once and both marts are
+    built from those files, so the staging shuffle runs once per build.
+    """
+    import os
+
+    from reviewguard.operators import behaviour
+    from reviewguard.operators.quality import check_constraints
+    from reviewguard.sources.sinks import publish_table, read_published
+
+    data = ReviewData(spark, data_dir)
+    publish_table(data.staged, os.path.join(target, "staged_reviews"))
+    staged = read_published(spark, os.path.join(target, "staged_reviews"))
+    daily = behaviour.critic_daily_activity(staged, data.burst_cfg)
+    stats = behaviour.critic_stats(staged)
+    pubs = behaviour.publisher_stats(staged)
+    enriched = behaviour.enrich_reviews(staged, data.movies, data.deviation_cfg)
+    mart = behaviour.review_features(enriched, daily, stats, pubs, data.deviation_cfg)
+    dim = behaviour.critic_dimension(staged, daily, stats)
+    mart_path = publish_table(mart, os.path.join(target, "feature_mart"))
+    dim_path = publish_table(dim, os.path.join(target, "critic_dimension"))
+    written_mart = spark.read.parquet(mart_path)
+    written_dim = spark.read.parquet(dim_path)
+    relations = {
+        "stage_reviews": staged,
+        "stage_movies": data.movies,
+        "build_marts": written_mart,
+        "critic_dimension": written_dim,
+        "burst_activity": behaviour.burst_activity(staged, data.burst_cfg),
+    }
+    tests = check_constraints(spark, relations).collect()
+    failed = [t for t in tests if not t.passed]
+    publish_table(
+        spark.createDataFrame(tests, "relation string, column_name string, test string, failures bigint, passed boolean"),
+        os.path.join(target, "data_tests"),
+    )
+    return BuildResult(mart_path, dim_path, tests, failed)
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled full build; returns the written feature mart.
+
+    Outputs go to this input folder's area of the shared folder; the data-test
+    results are written beside the marts and failed tests are logged.
+    """
+    import logging
+
+    from reviewguard.sources.workspace import data_key, job_dir
+
+    result = build_marts_to(spark, data_dir, job_dir(spark, "marts", data_key(data_dir)))
+    if result.failed:
+        logging.getLogger("reviewguard").warning(
+            "mart build failed %d data tests: %s",
+            len(result.failed),
+            ", ".join(f"{t.relation}.{t.column_name}:{t.test}" for t in result.failed),
+        )
+    return spark.read.parquet(result.mart_path)
+
+
+def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed, film table and external corpus as typed tables."""
+    from reviewguard.sources.landing import land_raw_tables
+    from reviewguard.sources.workspace import data_key, job_dir
+
+    landed = land_raw_tables(spark, data_dir, job_dir(spark, "landed", data_key(data_dir)))
+    return spark.createDataFrame(landed, "table_name string, row_count bigint, column_count int")
