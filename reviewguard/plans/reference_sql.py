@@ -32,4 +32,4 @@ def reference_sql(name: str) -> str:
     """The complete DuckDB query for job ``name``."""
     body = _read(name)
     shared = [_read(s) for s in _SHARED if os.path.exists(os.path.join(_HERE, f"{s}.sql"))]
-    return "WITH RECURSIVE " + ",\n".join(shared) + "\n" + body
+    return "WITH " + ",\n".join(shared) + "\n" + body
