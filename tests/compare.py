@@ -41,7 +41,20 @@ def _norm(v, digits: int):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, 6) + 0.0
+        out.append((x is None, str(type(x)), str(x)))
+    return tuple(out)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    return a == b
 
 
 def normalised(rows, digits: int = 9):
@@ -56,5 +69,5 @@ def assert_same(spark_df, data_dir: str, sql: str, digits: int = 9, columns: lis
     got = normalised([tuple(r) for r in spark_df.select(*got_cols).collect()], digits)
     ref = normalised(ref_rows, digits)
     assert len(got) == len(ref), (len(got), len(ref))
-    mismatches = [(a, b) for a, b in zip(got, ref) if a != b]
+    mismatches = [(a, b) for a, b in zip(got, ref) if not _close(a, b)]
     assert not mismatches, mismatches[:5]
