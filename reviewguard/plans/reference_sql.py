@@ -28,8 +28,12 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
-    """The complete DuckDB query for job ``name``."""
-    body = _read(name)
+def with_shared(body: str) -> str:
+    """``body`` (a final SELECT, optionally led by ', name AS (...)' CTEs) after the shared relations."""
     shared = [_read(s) for s in _SHARED if os.path.exists(os.path.join(_HERE, f"{s}.sql"))]
     return "WITH " + ",\n".join(shared) + "\n" + body
+
+
+def reference_sql(name: str) -> str:
+    """The complete DuckDB query for job ``name``."""
+    return with_shared(_read(name))
