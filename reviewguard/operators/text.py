@@ -165,7 +165,8 @@ def class_token_occurrences(labelled_tokens: DataFrame) -> DataFrame:
     """(review_type_encoded, term, occurrences) over rows with tokens."""
     return (
         labelled_tokens.where(F.col("review_type_encoded").isNotNull())
-        .select("review_type_encoded", F.explode("tokens").alias("term"))
+        .select("review_type_encoded", F.explode_outer("tokens").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("review_type_encoded", "term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
