@@ -84,7 +84,7 @@ def fit_sentiment(
     )
     lr = LogisticRegression(
         featuresCol="_features", labelCol="_y", weightCol="_w", regParam=1.0 / (c * total_weight),
-        elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-8, fitIntercept=True,
+        elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-6, fitIntercept=True,
     )
     return SentimentModel(vec, lr.fit(data))
 
@@ -130,6 +130,6 @@ def fit_ridge(
     feats = vec.tfidf(train, text_col, "_features").select("_features", F.col(target).cast("double").alias("_y"))
     lr = LinearRegression(
         featuresCol="_features", labelCol="_y", regParam=alpha * sd / max(n, 1), elasticNetParam=0.0,
-        standardization=False, solver="l-bfgs", maxIter=max_iter, tol=1e-9, fitIntercept=True,
+        standardization=False, solver="l-bfgs", maxIter=max_iter, tol=1e-6, fitIntercept=True,
     )
     return ScoreModel(vec, lr.fit(feats))
