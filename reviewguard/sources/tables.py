@@ -61,3 +61,15 @@ class Tables:
     @property
     def lexicon(self) -> DataFrame:
         return self["lexicon"]
+
+
+def read_source(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` from sample CSV exports or from Parquet with the same
+    declared schema, so both feed the same jobs unchanged."""
+    schema = schemas.TABLES[name]
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(table_path(location, name))
+    if fmt == "csv":
+        path = os.path.join(location, f"{name}.csv")
+        return spark.read.csv(path, header=True, multiLine=True, escape='"', schema=schema)
+    raise ValueError(f"unknown source format {fmt!r}")
