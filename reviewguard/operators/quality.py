@@ -82,11 +82,41 @@ def _failures(df: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
+def _row_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """All not_null, range and accepted_values rules of one relation in one aggregate pass."""
+    aggs = []
+    for i, rule in enumerate(rules):
+        c = F.col(rule.column)
+        if rule.test == "not_null":
+            aggs.append(F.count_if(c.isNull()).alias(f"f{i}"))
+        elif rule.test == "range":
+            low_ok = c > rule.low if not rule.low_inclusive else c >= rule.low
+            aggs.append(F.count_if(c.isNotNull() & ~(low_ok & (c <= rule.high))).alias(f"f{i}"))
+        else:
+            aggs.append(F.count_distinct(F.when(c.isNotNull() & ~c.isin(*rule.values), c)).alias(f"f{i}"))
+    structs = [
+        F.struct(F.lit(r.relation).alias("relation"), F.lit(r.column).alias("column_name"), F.lit(r.test).alias("test"),
+                 F.col(f"f{i}").cast("bigint").alias("failures"))
+        for i, r in enumerate(rules)
+    ]
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
 def check_constraints(
     spark: SparkSession, relations: Mapping[str, DataFrame], rules: Iterable[Rule] = DECLARED_RULES
 ) -> DataFrame:
-    """One row per rule whose relation is given: failures and passed."""
-    parts = [_failures(relations[r.relation], r) for r in rules if r.relation in relations]
+    """One row per rule whose relation is given: failures and passed.
+
+    Row-level rules of a relation share one aggregate pass; each uniqueness
+    rule is a grouped count.
+    """
+    rules = [r for r in rules if r.relation in relations]
+    parts = []
+    for rel in dict.fromkeys(r.relation for r in rules):
+        row_rules = [r for r in rules if r.relation == rel and r.test != "unique"]
+        if row_rules:
+            parts.append(_row_rules(relations[rel], row_rules))
+        parts += [_failures(relations[rel], r) for r in rules if r.relation == rel and r.test == "unique"]
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA).withColumn("passed", F.lit(True))
     out = reduce(DataFrame.unionByName, parts)
