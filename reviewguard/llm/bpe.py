@@ -37,9 +37,10 @@ _CUT_IN_RUN = re.compile(f"[{_SPACES}] (?:[{_SPACES}]|$)")
 _BEFORE_SPACE = re.compile(f"[^{_SPACES}](?=[{_SPACES}])")
 
 #: Bounds on a worker's word table and on the text given to the library at once.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 700_000
 CACHED_LENGTH = 64
 SEGMENT = 1 << 16
+_TOGETHER = 64
 
 
 def byte_characters() -> list[str]:
@@ -105,21 +106,16 @@ class ByteBpe:
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words as they stand after a space, in little-endian bytes."""
-        known: dict[str, bytes] = {}
-        plain, edge = [], []
-        for word in words:
-            at_edge = not word or word[0].isspace() or word[-1].isspace()
-            (edge if at_edge or len(word) > CACHED_LENGTH else plain).append(word)
-        for word in edge:
-            known[word] = self._whole(" " + word).tobytes()
-        step = SEGMENT // 8
-        for start in range(0, len(plain), step):
-            some = plain[start : start + step]
-            ids = self._ids([" " + " ".join(some)])[0]
-            ends = np.cumsum([len(w.encode()) + 1 for w in some])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1
+        plain = [w for w in words if w and w == w.strip() and len(w) <= CACHED_LENGTH]
+        known = {w: self._whole(" " + w).tobytes() for w in set(words).difference(plain)}
+        parts = [plain[start : start + _TOGETHER] for start in range(0, len(plain), _TOGETHER)]
+        found = self._ids([" " + " ".join(part) for part in parts])
+        if parts:
+            ends = np.cumsum([len(w.encode()) + 1 for w in plain])
+            ids = np.concatenate(found)
+            cuts = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1) * 4
             data, last = ids.tobytes(), 0
-            for word, cut in zip(some, (cuts * 4).tolist()):
+            for word, cut in zip(plain, cuts.tolist()):
                 known[word] = data[last:cut]
                 last = cut
         return known
@@ -135,24 +131,21 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        split = [text.split(" ") for text in texts]
-        odd = {i for i, text in enumerate(texts) if _in_run(text)}
-        used = {w for i, words in enumerate(split) if i not in odd for w in words[1:]}
-        missing = [w for w in used if w not in self.words]
-        if len(self.words) + len(missing) > CACHED_WORDS:
-            self.words, missing = {}, list(used)
-        learnt = self._learn(missing)
-        self.words.update((w, ids) for w, ids in learnt.items() if len(w) <= CACHED_LENGTH)
-        for i, (text, words) in enumerate(zip(texts, split)):
-            if i in odd:
+        known = self.words
+        split = [None if _in_run(text) else text.split(" ") for text in texts]
+        found = [words and list(map(known.get, words[1:])) for words in split]
+        missing = {w for words, ids in zip(split, found) if ids for w, x in zip(words[1:], ids) if x is None}
+        learnt = self._learn(list(missing))
+        for text, words, ids in zip(texts, split, found):
+            if words is None:
                 yield self._whole(text)
                 continue
-            first = self._whole(words[0]).tobytes()
-            try:
-                rest = b"".join(map(self.words.__getitem__, words[1:]))
-            except KeyError:  # a word too long to keep
-                rest = b"".join(self.words.get(w) or learnt[w] for w in words[1:])
-            yield np.frombuffer(first + rest, np.uint32)
+            if missing and None in ids:
+                ids = [learnt[w] if x is None else x for w, x in zip(words[1:], ids)]
+            yield np.frombuffer(self._whole(words[0]).tobytes() + b"".join(ids), np.uint32)
+        if len(known) + len(learnt) > CACHED_WORDS:
+            known.clear()
+        known.update((w, ids) for w, ids in learnt.items() if len(w) <= CACHED_LENGTH)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +51,7 @@ def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the corpus as token files for training, and lists the documents read back."""
     folder = write_token_files(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
 
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32)
-
-    documents = read_token_files(spark, folder)
-    return documents.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,6 +210,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     token = np.array([row.token for row in ranks], "<u4")
 
     def decode(batches):
+        codec.cache_clear()  # a worker that wrote files before has no more use for its words
         for batch in pieces(batches, 1):
             data, at = memoryview(batch.column(0)[0].as_buffer()), 0
             while at < len(data):
