@@ -19,6 +19,8 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,7 @@ _CUT_IN_RUN = re.compile(f"[{_SPACES}] (?:[{_SPACES}]|$)")
 _BEFORE_SPACE = re.compile(f"[^{_SPACES}](?=[{_SPACES}])")
 
 #: Bounds on a worker's word table and on the text given to the library at once.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 SEGMENT = 1 << 16
 _TOGETHER = 64
@@ -133,19 +135,25 @@ class ByteBpe:
         """The ids of each text."""
         known = self.words
         split = [None if _in_run(text) else text.split(" ") for text in texts]
-        found = [words and list(map(known.get, words[1:])) for words in split]
-        missing = {w for words, ids in zip(split, found) if ids for w, x in zip(words[1:], ids) if x is None}
-        learnt = self._learn(list(missing))
-        for text, words, ids in zip(texts, split, found):
+        firsts = [words and words.pop(0) for words in split]
+        found = [words and list(map(known.get, words)) for words in split]
+        missing: set[str] = set()
+        for words, ids in zip(split, found):
+            if ids and None in ids:
+                missing.update(compress(words, map(not_, ids)))
+        known.update(self._learn(list(missing)))
+        for text, first, words, ids in zip(texts, firsts, split, found):
             if words is None:
                 yield self._whole(text)
                 continue
-            if missing and None in ids:
-                ids = [learnt[w] if x is None else x for w, x in zip(words[1:], ids)]
-            yield np.frombuffer(self._whole(words[0]).tobytes() + b"".join(ids), np.uint32)
-        if len(known) + len(learnt) > CACHED_WORDS:
+            if None in ids:
+                ids = map(known.__getitem__, words)
+            yield np.frombuffer(self._whole(first).tobytes() + b"".join(ids), np.uint32)
+        if len(known) > CACHED_WORDS:
             known.clear()
-        known.update((w, ids) for w, ids in learnt.items() if len(w) <= CACHED_LENGTH)
+        for word in missing:
+            if len(word) > CACHED_LENGTH:
+                known.pop(word, None)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
