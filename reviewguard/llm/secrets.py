@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewguard.llm.frames import written
+
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -151,7 +153,8 @@ def fit_formats(docs: DataFrame, *, text_col: str = "text", examples: int = 2000
     """Learns formats from credentials that an assignment or a fixed prefix labels as such.
 
     The automata are fitted on at most ``examples`` distinct credentials per kind, those with
-    the smallest hashes, and as many ordinary long words.  All documents are read for them.
+    the smallest hashes, and as many ordinary words, of which each document offers one.  All
+    documents are read for them.
     """
 
     @F.pandas_udf("array<struct<kind: string, value: string>>")
@@ -160,16 +163,14 @@ def fit_formats(docs: DataFrame, *, text_col: str = "text", examples: int = 2000
             text = text or ""
             found = {("assign", m[2]) for m in ASSIGNED.finditer(text) if len(m[2]) >= _SHORTEST}
             found |= {("access", m[0]) for m in ACCESS_KEY.finditer(text)}
-            found |= {("", word) for word in text[:2000].split()[:5]}
+            words = text.split()
+            found |= {("", word) for word in words[len(text) % max(1, len(words)) :][:1]}
             return [{"kind": kind, "value": value} for kind, value in found]
 
         return texts.map(of)
 
-    found = docs.select(F.explode(labelled(text_col)).alias("x")).select("x.*").distinct()
-    return _model_of(found, examples)
-
+    found = written(docs.select(F.explode(labelled(text_col)).alias("x")).select("x.*").distinct(), "credentials")
 
-def _model_of(found: DataFrame, examples: int) -> FormatModel:
     def some(kind: str) -> list[str]:
         rows = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples)
         return [row.value for row in rows.collect()]
