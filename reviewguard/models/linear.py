@@ -40,13 +40,18 @@ def weight_column(weights: dict[int, float], label: str = "label") -> Column:
 
 @dataclass
 class SentimentModel:
-    """Bag-of-n-gram counts + logistic regression; predicts -1 or 1."""
+    """N-gram features + logistic regression; predicts -1 or 1.
+
+    The classifier's features column names its kind of features, counts or
+    tfidf, so a saved model predicts on what it was fitted on.
+    """
 
     vectoriser: TextVectoriser
     model: LogisticRegressionModel
 
     def predict(self, df: DataFrame, text_col: str = "text_cleaned", output: str = "predicted_sentiment") -> DataFrame:
-        feats = self.vectoriser.counts(df, text_col, "_features")
+        features = getattr(self.vectoriser, self.model.getFeaturesCol())
+        feats = features(df, text_col, "_features")
         m = self.model.copy()
         m.setFeaturesCol("_features").setPredictionCol("_pred").setProbabilityCol("_prob").setRawPredictionCol("_raw")
         out = m.transform(feats)
@@ -76,15 +81,16 @@ def fit_sentiment(
     counts = class_counts(train, label)
     weights = balanced_weight_map(counts) if balanced else {k: 1.0 for k in counts}
     total_weight = sum(weights[k] * n for k, n in counts.items())
-    feats = (vec.tfidf if tfidf else vec.counts)(train, text_col, "_features")
+    kind = "tfidf" if tfidf else "counts"
+    feats = getattr(vec, kind)(train, text_col, "_features")
     data = feats.select(
-        "_features",
+        F.col("_features").alias(kind),
         F.when(F.col(label) == 1, 1.0).otherwise(0.0).alias("_y"),
         weight_column(weights, label).alias("_w"),
     )
     lr = LogisticRegression(
-        featuresCol="_features", labelCol="_y", weightCol="_w", regParam=1.0 / (c * total_weight),
-        elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-6, fitIntercept=True,
+        featuresCol=kind, labelCol="_y", weightCol="_w", regParam=1.0 / (c * total_weight),
+        elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-8, fitIntercept=True,
     )
     return SentimentModel(vec, lr.fit(data))
 
@@ -130,6 +136,6 @@ def fit_ridge(
     feats = vec.tfidf(train, text_col, "_features").select("_features", F.col(target).cast("double").alias("_y"))
     lr = LinearRegression(
         featuresCol="_features", labelCol="_y", regParam=alpha * sd / max(n, 1), elasticNetParam=0.0,
-        standardization=False, solver="l-bfgs", maxIter=max_iter, tol=1e-6, fitIntercept=True,
+        standardization=False, solver="l-bfgs", maxIter=max_iter, tol=1e-9, fitIntercept=True,
     )
     return ScoreModel(vec, lr.fit(feats))

@@ -151,8 +151,10 @@ def ngram_score_weights(spark: SparkSession, data_dir: str, k: int = 30) -> Data
     def to_vector(idx, w):
         return SparseVector(size, idx, w)
 
-    feats = train.select("review_id", F.col("score_10").cast("double").alias("y")).join(per_doc, "review_id").select(
-        to_vector(F.col("e.idx"), F.col("e.weight")).alias("features"), "y"
+    feats = train.select("review_id", F.col("score_10").cast("double").alias("y")).join(per_doc, "review_id", "left").select(
+        # a review without any of the terms has an empty vector and still counts
+        to_vector(F.coalesce("e.idx", F.array().cast("array<int>")), F.coalesce("e.weight", F.array().cast("array<double>"))).alias("features"),
+        "y",
     )
     sd = train.agg(F.stddev_samp("score_10")).first()[0] or 1.0
     n = train.count()

@@ -107,7 +107,8 @@ class BuildResult:
 
 def build_marts_to(spark: SparkSession, data_dir: str, target: str) -> BuildResult:
     """Full refresh: stage, write the feature mart and critic dimension under
-    ``target``, then run the data tests on the written tables.
+    ``target``, run the data tests on the written tables, and make the two
+    tables live only if all tests pass.
 
     The staged reviews and daily activity are written once and both marts are
     built from those files, so the staging shuffle runs once per build.
@@ -116,7 +117,7 @@ def build_marts_to(spark: SparkSession, data_dir: str, target: str) -> BuildResu
 
     from reviewguard.operators import behaviour
     from reviewguard.operators.quality import check_constraints
-    from reviewguard.sources.sinks import publish_table, read_published
+    from reviewguard.sources.sinks import make_live, publish_table, read_published, write_version
 
     data = ReviewData(spark, data_dir)
     publish_table(data.staged, os.path.join(target, "staged_reviews"))
@@ -127,8 +128,8 @@ def build_marts_to(spark: SparkSession, data_dir: str, target: str) -> BuildResu
     enriched = behaviour.enrich_reviews(staged, data.movies, data.deviation_cfg)
     mart = behaviour.review_features(enriched, daily, stats, pubs, data.deviation_cfg)
     dim = behaviour.critic_dimension(staged, daily, stats)
-    mart_path = publish_table(mart, os.path.join(target, "feature_mart"))
-    dim_path = publish_table(dim, os.path.join(target, "critic_dimension"))
+    mart_path = write_version(mart, os.path.join(target, "feature_mart"))
+    dim_path = write_version(dim, os.path.join(target, "critic_dimension"))
     written_mart = spark.read.parquet(mart_path)
     written_dim = spark.read.parquet(dim_path)
     relations = {
@@ -144,26 +145,25 @@ def build_marts_to(spark: SparkSession, data_dir: str, target: str) -> BuildResu
         spark.createDataFrame(tests, "relation string, column_name string, test string, failures bigint, passed boolean"),
         os.path.join(target, "data_tests"),
     )
+    if not failed:
+        make_live(spark, mart_path)
+        make_live(spark, dim_path)
     return BuildResult(mart_path, dim_path, tests, failed)
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled full build; returns the written feature mart.
 
-    Outputs go to this input folder's area of the shared folder; the data-test
-    results are written beside the marts and failed tests are logged.
+    Outputs go to this input folder's area of the shared folder, with the data-test
+    results beside the marts.  If a test fails, so does the build, and the marts of the
+    last good build stay live.
     """
-    import logging
-
     from reviewguard.sources.workspace import data_key, job_dir
 
     result = build_marts_to(spark, data_dir, job_dir(spark, "marts", data_key(data_dir)))
     if result.failed:
-        logging.getLogger("reviewguard").warning(
-            "mart build failed %d data tests: %s",
-            len(result.failed),
-            ", ".join(f"{t.relation}.{t.column_name}:{t.test}" for t in result.failed),
-        )
+        names = ", ".join(f"{t.relation}.{t.column_name}:{t.test}" for t in result.failed)
+        raise RuntimeError(f"the mart build failed {len(result.failed)} data tests: {names}")
     return spark.read.parquet(result.mart_path)
 
 

@@ -49,19 +49,29 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def publish_table(df: DataFrame, base: str, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as a new version under ``base`` and make it the live one."""
-    spark = df.sparkSession
+def write_version(df: DataFrame, base: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as a new version under ``base``; readers do not see it yet."""
     version = _dt.datetime.now(_dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     target = os.path.join(base, version)
     writer = df.write.mode("errorifexists").format(fmt)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save(target)
+    return target
+
+
+def make_live(spark: SparkSession, target: str) -> str:
+    """Make a written version the one that readers see."""
+    base, version = os.path.split(target)
     _write_text(spark, os.path.join(base, _MARKER), version)
     return target
 
 
+def publish_table(df: DataFrame, base: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as a new version under ``base`` and make it the live one."""
+    return make_live(df.sparkSession, write_version(df, base, fmt, **options))
+
+
 def current_version(spark: SparkSession, base: str) -> str | None:
     version = _read_text(spark, os.path.join(base, _MARKER))
     return None if version is None else os.path.join(base, version)
@@ -114,5 +124,5 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, base: str) -> str:
-    """UTF-8 CSV with a header, as a new published version."""
-    return publish_table(df, base, fmt="csv", header="true", encoding="UTF-8")
+    """UTF-8 CSV with a header, as a new published version; quotes inside values are doubled."""
+    return publish_table(df, base, fmt="csv", header="true", encoding="UTF-8", escape='"')

@@ -46,3 +46,17 @@ def test_publish_switches_current_version(spark, tmp_path):
     sinks.publish_table(spark.range(3), base)
     sinks.publish_table(spark.range(5), base)
     assert sinks.read_published(spark, base).count() == 5
+
+
+def test_exported_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
+    import csv
+    import glob
+
+    from reviewguard.sources.sinks import export_csv
+
+    texts = ['say "hi", x', "two\nlines", "back\\slash", 'ends with "', "plain"]
+    path = export_csv(spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1), str(tmp_path / "out"))
+    with open(glob.glob(f"{path}/*.csv")[0], newline="", encoding="utf-8") as file:
+        assert [row["text"] for row in csv.DictReader(file)] == texts
+    back = spark.read.csv(path, header=True, multiLine=True, escape='"').orderBy("id")
+    assert [r.text for r in back.collect()] == texts

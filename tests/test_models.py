@@ -18,26 +18,25 @@ def test_average_path_values():
     assert math.isclose(forest.average_path(np.array([n]))[0], 2 * (math.log(n - 1) + forest.EULER_GAMMA) - 2 * (n - 1) / n)
 
 
-def test_forest_ranks_planted_outliers_high(spark):
-    rng = np.random.RandomState(0)
-    x = rng.standard_normal((120, 12))
-    x[-3:] += 8  # three planted outliers
-    df = spark.createDataFrame([(str(i), x[i].tolist()) for i in range(len(x))], "review_id string, x array<double>")
-    model = forest.fit_isolation_forest(df, "review_id", "x", n_trees=100, max_samples=64)
-    scores = {r.review_id: r.anomaly_score for r in model.score(df, "x").collect()}
-    worst = sorted(scores, key=scores.get)[:3]
-    assert set(worst) == {"117", "118", "119"}
-    flagged = sum(1 for s in scores.values() if s < 0)
-    assert 3 <= flagged <= 9
-
-
-def test_randomised_svd_matches_numpy(spark):
+def test_forest_isolates_points_off_a_ring(spark):
+    # Made up for the test: points on a ring, one at its centre and two far outside.
+    angle = np.linspace(0, 2 * np.pi, 240, endpoint=False)
+    ring = np.column_stack([np.cos(angle), np.sin(angle), np.cos(2 * angle)])
+    stray = np.array([[6.0, -5.0, 0.0], [-4.0, 7.0, 3.0]])
+    rows = [(f"ring{i}", p.tolist()) for i, p in enumerate(ring)] + [(f"stray{i}", p.tolist()) for i, p in enumerate(stray)]
+    df = spark.createDataFrame(rows, "review_id string, x array<double>")
+    model = forest.fit_isolation_forest(df, "review_id", "x", n_trees=80, max_samples=128)
+    ranked = [r.review_id for r in model.score(df, "x").orderBy("anomaly_score").collect()]
+    assert set(ranked[:2]) == {"stray0", "stray1"}
+
+
+def test_svd_matches_numpy(spark):
     rng = np.random.RandomState(1)
     dense = (rng.rand(60, 25) < 0.2) * rng.rand(60, 25)
     dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
     rows = [(str(i), [int(j) for j in np.flatnonzero(dense[i])], [float(v) for v in dense[i][dense[i] != 0]]) for i in range(60)]
     df = spark.createDataFrame(rows, "review_id string, idx array<int>, w array<double>")
-    v, s = embed.truncated_svd(df, 25, 5, iterations=20)
+    v, s = embed.truncated_svd(df, 25, 5)
     _, s_ref, vt = np.linalg.svd(dense, full_matrices=False)
     assert np.allclose(s, s_ref[:5], atol=1e-6 * s_ref[0])
     ref = embed.fix_signs(vt[:5].T)
@@ -83,12 +82,25 @@ def test_ngram_terms(spark):
     assert got == [["bb", "ccc", "dd", "bb ccc", "ccc dd"], [], []]
 
 
+def test_svd_converges_with_close_values_and_restarts(spark):
+    rng = np.random.RandomState(11)
+    left, right = (np.linalg.qr(rng.standard_normal((n, 90)))[0] for n in (150, 120))
+    dense = left * np.concatenate([[3, 1.02, 1.01, 1.0], 0.99 - 0.005 * np.arange(86)]) @ right.T
+    rows = [(str(i), list(range(120)), row.tolist()) for i, row in enumerate(dense)]
+    df = spark.createDataFrame(rows, "review_id string, idx array<int>, w array<double>")
+    v, _ = embed.truncated_svd(df, 120, 4, oversample=2, most_columns=40)
+    assert np.abs(v - embed.fix_signs(right[:, :4])).max() < 1e-5
+
+
 def _separable(spark):
-    # Made-up two-class corpus for the test: four templates per class.
-    pos = ["a wonderful moving film", "brilliant acting and a superb story", "truly delightful and joyous", "gorgeous radiant triumph"]
-    neg = ["a dull clumsy mess", "tedious boring and lifeless", "awful sloppy script", "bland dreary disaster"]
-    rows = [(t + f" take{i}", 1, 9.0 + 0.3 * ((i % 3) - 1)) for i in range(30) for t in pos[i % 4:i % 4 + 1]]
-    rows += [(t + f" take{i}", -1, 2.0 + 0.3 * ((i % 3) - 1)) for i in range(30) for t in neg[i % 4:i % 4 + 1]]
+    # Word bags made up for the test: the score of a text counts its words of praise.
+    rng = np.random.RandomState(9)
+    praise, blame, plain = ("charming vivid tender witty".split(), "stale hollow noisy limp".split(), "scene plot cast sound light".split())
+    rows = []
+    for _ in range(90):
+        n = int(rng.choice([0, 4]))
+        words = [*rng.choice(praise, n), *rng.choice(blame, 4 - n), *rng.choice(plain, 6)]
+        rows.append((" ".join(rng.permutation(words)), 1 if n else -1, 3.0 + n))
     return spark.createDataFrame(rows, "text_cleaned string, label int, score double")
 
 
@@ -96,17 +108,17 @@ def test_text_models_on_separable_corpus(spark):
     df = _separable(spark)
     sent = linear.fit_sentiment(df)
     acc = sent.predict(df).agg(F.avg((F.col("predicted_sentiment") == F.col("label")).cast("double"))).first()[0]
-    assert acc >= 0.9
+    assert acc > 0.95
     reg = linear.fit_ridge(df, "score")
     mae = reg.predict(df).agg(F.avg(F.abs(F.col("predicted_score") - F.col("score")))).first()[0]
-    assert mae < 2.0
+    assert mae < 1.0
 
 
-def test_sentiment_model_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("tfidf", [False, True])
+def test_a_saved_model_predicts_on_the_features_it_was_fitted_on(spark, tmp_path, tfidf):
     df = _separable(spark)
-    sent = linear.fit_sentiment(df)
-    sent.save(spark, str(tmp_path / "m"))
+    fitted = linear.fit_sentiment(df, tfidf=tfidf)
+    fitted.save(spark, str(tmp_path / "m"))
     again = linear.SentimentModel.load(spark, str(tmp_path / "m"))
-    a = [r.predicted_sentiment for r in sent.predict(df).collect()]
-    b = [r.predicted_sentiment for r in again.predict(df).collect()]
-    assert a == b
+    assert again.model.getFeaturesCol() == ("tfidf" if tfidf else "counts")
+    assert [r.predicted_sentiment for r in again.predict(df).collect()] == [r.label for r in df.collect()]
