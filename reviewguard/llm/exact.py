@@ -169,7 +169,8 @@ def text_digests(docs: DataFrame, *, text_col: str = "text", to: str = "text_sha
     def digest(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: hashlib.sha256(normalised(text)).hexdigest())
 
-    return docs.withColumn(to, digest(text_col))
+    # Said to be nondeterministic, or a join on the digest would compute it twice.
+    return docs.withColumn(to, digest.asNondeterministic()(text_col))
 
 
 def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -43,54 +43,46 @@ class LanguageModel:
     languages: list[str]
     log_share: np.ndarray  # buckets x languages
 
-    def predict(self, texts: list[str], rounds: int = 8, penalty: float = 8.0) -> list[tuple[str, float, list[str]]]:
-        """Language with the largest share, that share, and all languages of each text.
+    def __post_init__(self) -> None:
+        self.peak = self.log_share.max(axis=1, initial=-np.inf)
+        self.share = np.exp(self.log_share - self.peak[:, None])
+
+    def predict(self, text: str, rounds: int = 8, penalty: float = 8.0) -> tuple[str, float, list[str]]:
+        """Language with the largest share of a text, that share, and all its languages.
 
         ``penalty`` is in nats for each language beyond the first, times the logarithm of the
         number of n-grams.
         """
-        found = [np.unique(grams(text), return_counts=True) for text in texts]
-        sizes = np.array([len(bucket) for bucket, _ in found])
-        full = np.flatnonzero(sizes)
-        answers = [(NO_LANGUAGE, 0.0, [])] * len(texts)
-        if not len(full) or not self.languages:
-            return answers
-        bucket = np.concatenate([found[i][0] for i in full])
-        count = np.concatenate([found[i][1] for i in full]).astype(np.float64)
-        first = np.cumsum(sizes[full]) - sizes[full]
-        log_share = self.log_share[bucket]
-        total = np.add.reduceat(count, first)
-        single = np.add.reduceat(count[:, None] * log_share, first)
-        share = np.exp(log_share - log_share.max(axis=1, keepdims=True))
-        spare = np.add.reduceat(count * log_share.max(axis=1), first)
-
-        best = single.max(axis=1)
-        mixture = np.eye(len(self.languages))[single.argmax(axis=1)]
-        rows = np.repeat(np.arange(len(full)), sizes[full])
-        weight = self._mix(np.full(single.shape, 1 / single.shape[1]), share, count, first, rows, total, rounds)
-        order = np.argsort(-weight, axis=1)
-        for number in range(2, min(4, len(self.languages)) + 1):
-            chosen = np.zeros_like(weight)
-            np.put_along_axis(chosen, order[:, :number], 1, axis=1)
-            start = np.maximum(weight, 1e-6) * chosen
-            part = self._mix(start / start.sum(axis=1, keepdims=True), share, count, first, rows, total, rounds)
-            fit = spare + np.add.reduceat(count * np.log((share * part[rows]).sum(axis=1) + 1e-300), first)
-            fit -= penalty * (number - 1) * np.log(total + 1)
-            better = fit > best
-            best[better], mixture[better] = fit[better], part[better]
-        for i, row in zip(full, mixture):
-            top = int(row.argmax())
-            answers[i] = self.languages[top], float(row[top]), [self.languages[j] for j in np.flatnonzero(row > 0.01)]
-        return answers
-
-    @staticmethod
-    def _mix(weight, share, count, first, rows, total, rounds):
-        """Mixture weights after some rounds of expectation maximisation."""
-        for _ in range(rounds):
-            part = share * weight[rows]
-            part *= (count / (part.sum(axis=1) + 1e-300))[:, None]
-            weight = np.add.reduceat(part, first) / total[:, None]
-        return weight
+        count = np.bincount(grams(text), minlength=_BUCKETS)
+        bucket = np.flatnonzero(count)
+        if not len(bucket) or not self.languages:
+            return NO_LANGUAGE, 0.0, []
+        count = count[bucket].astype(np.float64)
+        share, total, every = self.share[bucket], count.sum(), len(self.languages)
+        spare = count @ self.peak[bucket]
+
+        single = count @ self.log_share[bucket]
+        best, chosen, mixture = single.max(), np.array([single.argmax()]), np.ones(1)
+        weight = _mix(np.full(every, 1 / every), share, count, rounds)
+        order = np.argsort(-weight)
+        for number in range(2, min(4, every) + 1):
+            some = order[:number]
+            start = np.maximum(weight[some], 1e-6)
+            part = _mix(start / start.sum(), share[:, some], count, rounds)
+            fit = spare + count @ np.log(share[:, some] @ part + 1e-300) - penalty * (number - 1) * np.log(total + 1)
+            if fit > best:
+                best, chosen, mixture = fit, some, part
+        top = mixture.argmax()
+        mixed = sorted(self.languages[i] for i in chosen[mixture > 0.01])
+        return self.languages[chosen[top]], min(1.0, float(mixture[top])), mixed
+
+
+def _mix(weight: np.ndarray, share: np.ndarray, count: np.ndarray, rounds: int) -> np.ndarray:
+    """Mixture weights of one text after some rounds of expectation maximisation."""
+    total = count.sum()
+    for _ in range(rounds):
+        weight = weight * ((count / (share @ weight + 1e-300)) @ share) / total
+    return weight
 
 
 def fit_languages(labelled: DataFrame, *, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
@@ -129,13 +121,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
 
     @F.pandas_udf("lang_pred string, score double, languages array<string>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for start in range(0, len(texts), 256):
-            some = [t if t and _LETTER.search(t) else "" for t in texts[start : start + 256]]
-            rows += shared.value.predict(some)
+        rows = [shared.value.predict(t if t and _LETTER.search(t) else "") for t in texts]
         return pd.DataFrame(rows, columns=["lang_pred", "score", "languages"])
 
-    found = predict(F.col(text_col))
+    # Said to be nondeterministic, or a filter on the result would identify every text once more.
+    found = predict.asNondeterministic()(F.col(text_col))
     names = ("lang_pred", "score", "languages")
     kept = [docs[c] for c in docs.columns if c not in names]
     return docs.select(*kept, found.alias("__found")).select(*[F.col(f"`{c}`") for c in docs.columns if c not in names], "__found.*")
