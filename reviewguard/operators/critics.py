@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewguard.operators.staging import plausible_date
+
 
 def clip01(c: Column) -> Column:
     """Clip to 0..1, keeping NULL (greatest/least would skip it)."""
@@ -190,25 +192,58 @@ def critic_leaderboards(flags: DataFrame, suspicion: DataFrame, k: int = 20, min
     return out
 
 
-def review_rule_score(mart: DataFrame) -> DataFrame:
-    """Legacy rule score per review.
+def helpful_votes(votes: DataFrame) -> DataFrame:
+    """Helpful votes per film, critic and plausible date; a review's tallies add up."""
+    keys = ["movie_id", "critic_name", plausible_date(F.col("review_date")).alias("review_date")]
+    return votes.groupBy(*keys).agg(F.coalesce(F.sum("helpful_votes"), F.lit(0)).alias("helpful_votes"))
+
+
+def review_rule_score(mart: DataFrame, votes: DataFrame) -> DataFrame:
+    """Rule score per review, from 0 to 0.95, with the rules that apply.
 
-    0.3 if the trailing count is above 10, 0.2 if published before release,
-    0.2 if the score is more than 3 points from the global mean, 0.15 for a
-    critic with fewer than 3 reviews.  The helpful-votes rule (0.15) needs a
-    helpful-vote count, which the feed does not carry; it contributes 0 and
-    ``has_helpful_votes`` is false.
+    0.3 if the trailing count is above 10, 0.2 if published before release, 0.2 if the score
+    is more than 3 points from the global mean, 0.15 for fewer than 2 helpful votes and 0.15
+    for a critic with fewer than 3 reviews.  A review without a tally has 0 votes; reviews of
+    one critic, film and date share theirs.
     """
     m = mart.agg(F.avg("score_10").alias("m")).first().m
-    parts = {
-        "rule_burst": F.coalesce(F.col("reviewer_reviews_last_7d") > 10, F.lit(False)),
-        "rule_pre_release": F.coalesce(F.col("days_since_release") < 0, F.lit(False)),
-        "rule_rating_deviation": F.coalesce(F.abs(F.col("score_10") - F.lit(m)) > 3, F.lit(False)),
-        "rule_low_volume": F.coalesce(F.col("review_count") < 3, F.lit(False)),
+    rules = {
+        "rule_burst": (0.3, F.col("reviewer_reviews_last_7d") > 10),
+        "rule_pre_release": (0.2, F.col("days_since_release") < 0),
+        "rule_rating_deviation": (0.2, F.abs(F.col("score_10") - F.lit(m)) > 3),
+        "rule_few_helpful_votes": (0.15, F.col("helpful_votes") < 2),
+        "rule_low_volume": (0.15, F.col("review_count") < 3),
     }
-    weights = {"rule_burst": 0.3, "rule_pre_release": 0.2, "rule_rating_deviation": 0.2, "rule_low_volume": 0.15}
-    score = sum(F.when(c, F.lit(weights[n])).otherwise(F.lit(0.0)) for n, c in parts.items())
-    return mart.select(
-        "review_id", "critic_name", *[c.alias(n) for n, c in parts.items()],
-        F.lit(False).alias("has_helpful_votes"), score.alias("rule_score"),
+    tally = helpful_votes(votes).select(
+        F.col("movie_id").alias("_film"), F.col("critic_name").alias("_critic"), F.col("review_date").alias("_day"), "helpful_votes"
+    )
+    same = (F.col("movie_id") == F.col("_film")) & (F.col("critic_name") == F.col("_critic")) & F.col("review_date").eqNullSafe(F.col("_day"))
+    voted = mart.join(tally, same, "left").withColumn("helpful_votes", F.coalesce("helpful_votes", F.lit(0)))
+    return voted.select(
+        "review_id", "critic_name", "helpful_votes",
+        *[F.coalesce(rule, F.lit(False)).alias(name) for name, (_, rule) in rules.items()],
+        sum(F.when(rule, F.lit(weight)).otherwise(F.lit(0.0)) for weight, rule in rules.values()).alias("rule_score"),
+    )
+
+
+def film_ratings_without_flagged(films: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each film's share of fresh reviews and mean score, with and without flagged reviews.
+
+    ``reviews`` are mart rows with a boolean ``flagged``.  Films are told apart by id, and those
+    without reviews have counts of 0 and no ratings.
+    """
+    plain = ~F.col("flagged")
+    ratings = reviews.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if("flagged").alias("flagged_reviews"),
+        (100 * F.avg("review_type_encoded")).alias("fresh_pct"),
+        F.avg("score_10").alias("mean_score_10"),
+        (100 * F.avg(F.when(plain, F.col("review_type_encoded")))).alias("fresh_pct_unflagged"),
+        F.avg(F.when(plain, F.col("score_10"))).alias("mean_score_10_unflagged"),
+    )
+    return (
+        films.select("movie_id", "movie_title", "consensus_pct")
+        .join(ratings, "movie_id", "left")
+        .withColumn("fresh_pct_shift", F.col("fresh_pct") - F.col("fresh_pct_unflagged"))
+        .fillna(0, ["reviews", "flagged_reviews"])
     )

@@ -72,17 +72,25 @@ def raw_word_count(c: Column) -> Column:
     return (F.length(c) - F.length(F.replace(c, F.lit(" "), F.lit("")))).cast("int") + 1
 
 
+def copy_rank() -> Column:
+    """Orders the copies of a review so that the one to keep has the smallest rank.
+
+    The highest score_100 comes first (NULL last), then the copy that landed first, then the
+    first by publisher, label and raw score, so the choice is a fixed function of the copies.
+    """
+    ties = ("ingested_at", "publisher_name", "review_type", "review_score")
+    in_order = [x for c in ties for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    return F.struct((-F.coalesce(F.col("score_100"), F.lit(-1.0))).alias("score"), *in_order)
+
+
 def dedupe_by_best_score(df: DataFrame, key: str = "review_id") -> DataFrame:
-    """One row per key: the highest score_100 wins, NULL lowest.
+    """One row per key, the copy that ``copy_rank`` puts first.
 
-    Ties are broken by later ingested_at, then publisher, label and raw score,
-    so the survivor is a fixed function of the copies.  ``max`` of a struct is
-    a grouped aggregate with partial aggregation before the shuffle.
+    This is a grouped aggregate with partial aggregation before the shuffle.
     """
-    others = [c for c in df.columns if c not in (key, "score_100", "ingested_at", "publisher_name", "review_type", "review_score")]
-    order = ["score_100", "ingested_at", "publisher_name", "review_type", "review_score"]
-    best = F.max(F.struct(*[F.col(c) for c in order + others])).alias("best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"best.{c}").alias(c) for c in order + others])
+    others = [c for c in df.columns if c != key]
+    best = F.min_by(F.struct(*others), copy_rank()).alias("best")
+    return df.groupBy(key).agg(best).select(key, *[F.col(f"best.{c}").alias(c) for c in others])
 
 
 def parsed(df: DataFrame, cfg: StagingConfig = StagingConfig()) -> DataFrame:

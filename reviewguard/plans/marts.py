@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewguard.operators import staging
+from reviewguard.operators import history, staging
 from reviewguard.plans.context import ReviewData
 
 
@@ -25,8 +25,12 @@ def stage_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows that staging drops, each with its reason."""
-    return staging.quarantine_reviews(ReviewData(spark, data_dir).raw_reviews)
+    """Publishes the raw rows that staging drops, each with its reason, as a table of their own."""
+    from reviewguard.sources.sinks import publish_table
+    from reviewguard.sources.workspace import data_key, job_dir
+
+    dropped = staging.quarantine_reviews(ReviewData(spark, data_dir).raw_reviews)
+    return spark.read.parquet(publish_table(dropped, job_dir(spark, "quarantine", data_key(data_dir))))
 
 
 def sentiment_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +56,11 @@ def publisher_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ReviewData(spark, data_dir).publisher_stats
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated review with its critic's and outlet's record before that day."""
+    return history.point_in_time_features(ReviewData(spark, data_dir).staged)
+
+
 def critic_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return ReviewData(spark, data_dir).dimension
 

@@ -148,11 +148,13 @@ def top_terms(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     )
 
 
-def with_model_features(data: ReviewData, sent: linear.SentimentModel, score: linear.ScoreModel) -> DataFrame:
-    """Mart rows with both predictions, the residual and the bias score."""
+def with_model_features(
+    data: ReviewData, sent: linear.SentimentModel, score: linear.ScoreModel, bias: mr.BiasScoreModel | None = None
+) -> DataFrame:
+    """Mart rows with both predictions, the residual and the bias score, which is fitted here if not given."""
     rows = score.predict(sent.predict(data.mart_cleaned))
     rows = mr.add_residuals(rows)
-    return mr.fit_bias_score(rows).transform(rows)
+    return (bias or mr.fit_bias_score(rows)).transform(rows)
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:

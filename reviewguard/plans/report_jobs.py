@@ -130,4 +130,6 @@ def critic_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return critics.review_rule_score(ReviewData(spark, data_dir).mart)
+    """Rule score of each review, with the helpful votes that readers gave it."""
+    data = ReviewData(spark, data_dir)
+    return critics.review_rule_score(data.mart, data.tables["review_votes"])

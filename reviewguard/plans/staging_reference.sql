@@ -38,8 +38,8 @@ scored AS (
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY review_id
-    ORDER BY score_100 DESC NULLS LAST, ingested_at DESC NULLS LAST, publisher_name DESC NULLS LAST,
-             review_type DESC NULLS LAST, review_score DESC NULLS LAST) AS rn
+    ORDER BY score_100 DESC NULLS LAST, ingested_at ASC NULLS LAST, publisher_name ASC NULLS LAST,
+             review_type ASC NULLS LAST, review_score ASC NULLS LAST) AS rn
   FROM scored
 ),
 staged AS (

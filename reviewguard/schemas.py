@@ -82,6 +82,16 @@ LEXICON = T.StructType(
     ]
 )
 
+REVIEW_VOTES = T.StructType(
+    [
+        T.StructField("tally_id", T.LongType()),
+        T.StructField("movie_id", T.StringType()),
+        T.StructField("critic_name", T.StringType()),
+        T.StructField("review_date", T.DateType()),
+        T.StructField("helpful_votes", T.IntegerType()),
+    ]
+)
+
 EMBEDDINGS = T.StructType(
     [
         T.StructField("vec_id", T.LongType()),
@@ -98,6 +108,7 @@ TABLES: dict[str, T.StructType] = {
     "foreign_reviews": FOREIGN_REVIEWS,
     "partner_reviews": PARTNER_REVIEWS,
     "review_requests": REVIEW_REQUESTS,
+    "review_votes": REVIEW_VOTES,
     "lexicon": LEXICON,
     "embeddings": EMBEDDINGS,
 }

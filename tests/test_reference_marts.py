@@ -10,7 +10,7 @@ from tests.compare import assert_same
 
 JOBS = [
     "normalise_scores", "stage_reviews", "stage_movies", "sentiment_corpus", "enrich_reviews",
-    "burst_activity", "critic_stats", "publisher_stats", "critic_dimension",
+    "burst_activity", "critic_stats", "publisher_stats", "critic_dimension", "point_in_time_features",
 ]
 
 
