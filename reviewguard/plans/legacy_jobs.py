@@ -80,8 +80,9 @@ def fit_language_models(spark: SparkSession, data_dir: str, lang: str = "pl") ->
     acc = {r.metric: r.value for r in mr.classification_report(clf.predict(holdout), F.col("label"), F.col("predicted_sentiment")).collect()}
     err = {r.metric: r.value for r in mr.regression_report(reg.predict(holdout), "pseudo_score").collect()}
     rows.unpersist()
-    clf.save(spark, model_jobs.model_dir(spark, data_dir, f"sentiment_{lang}"))
-    reg.save(spark, model_jobs.model_dir(spark, data_dir, f"score_{lang}"))
+    for name, model in ((f"sentiment_{lang}", clf), (f"score_{lang}", reg)):
+        model.save(spark, model_jobs.model_dir(spark, data_dir, name))
+        model_jobs._mark_done(spark, model_jobs.model_dir(spark, data_dir, name))
     path = model_jobs.metrics_path(spark, data_dir)
     sinks.upsert_metrics(spark, path, f"sentiment_{lang}", {"accuracy": acc["accuracy"], "n": acc["n"]})
     sinks.upsert_metrics(spark, path, f"score_{lang}", {"mae": err["mae"], "n": err["n"]})
