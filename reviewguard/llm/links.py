@@ -1,7 +1,11 @@
-"""Connected components of a link table, by repeated star contraction."""
+"""Connected components of a link table, by local contraction and star contraction."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +15,49 @@ from reviewguard.llm.frames import written
 def components(links: DataFrame) -> DataFrame:
     """Columns ``node`` and ``root`` for every node but the roots; a root is a component's smallest node.
 
-    ``links`` has two columns of longs.  Each round points every node's larger neighbours,
-    then its smaller ones, to the smallest node next to it.  The number of rounds grows with
-    the logarithm of a component's size.  Links stay on the cluster; each round is written to
-    the shared folder.
+    ``links`` has two columns of longs.  Each task first joins up the links of its own split, so
+    that long chains are short before anything is shuffled.  Then every node's larger neighbours,
+    and after them its smaller ones, are pointed to the smallest node next to it.  Both repeat
+    until only stars are left.  Links stay on the cluster; each step is written to the shared folder.
     """
     one, other = links.columns
-    edge = links.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    edges = written(
+        links.where(F.col(one) != F.col(other)).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")),
+        "links",
     )
-    edges, state = written(edge.distinct(), "links"), None
-    while state != (state := _state(edges)):
+    while not _all_stars(edges := written(edges.mapInArrow(_contracted, "node long, root long"), "links")):
         edges = written(_towards_smaller(_towards_larger(edges)), "links")
-    return edges
+    return edges.distinct()
+
+
+def smallest_reachable(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links in ascending order, and the smallest node that each can reach."""
+    nodes, places = np.unique(np.concatenate([one, other]), return_inverse=True)
+    a, b = places[: len(one)], places[len(one) :]
+    least = np.arange(len(nodes))
+    while len(a):
+        low, high = np.minimum(least[a], least[b]), np.maximum(least[a], least[b])
+        np.minimum.at(least, high, low)
+        while (least[least] != least).any():
+            least = least[least]
+        apart = least[a] != least[b]
+        a, b = a[apart], b[apart]
+    return nodes, nodes[least]
+
+
+def _contracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches if batch.num_rows]
+    if held:
+        nodes, roots = smallest_reachable(*map(np.concatenate, zip(*held)))
+        moved = nodes != roots
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(roots[moved])], ["node", "root"])
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node has one root and no root is itself a node."""
+    above = edges.select(F.col("node").alias("at"), "root").union(edges.select("root", F.lit(None).cast("long")))
+    seen = above.groupBy("at").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count_if(F.col("root").isNull()).alias("below"))
+    return seen.where("low != high OR (low IS NOT NULL AND below > 0)").isEmpty()
 
 
 def _towards_larger(edges: DataFrame) -> DataFrame:

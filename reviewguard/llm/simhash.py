@@ -121,7 +121,7 @@ def near_links(prints: DataFrame, max_distance: int = 2, crowd: int = 256) -> Da
                 ["key", "print", "owner"],
             )
 
-    keys = prints.select("print", "owner").mapInArrow(keyed, "key long, print long, owner long")
+    keys = written(prints.select("print", "owner").mapInArrow(keyed, "key long, print long, owner long"), "near_keys")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = written(keys.join(shared, "key"), "near_keys")
 
@@ -151,7 +151,7 @@ def near_duplicates(
     columns are not read.
     """
     hashed = written(fingerprints(docs, shingle_words, id_col=id_col, text_col=text_col), "fingerprints")
-    prints = hashed.groupBy("print").agg(F.min("id").alias("least"))
+    prints = written(hashed.groupBy("print").agg(F.min("id").alias("least")), "fingerprints")
     # A fingerprint is its own number among links, so that ids may repeat or be missing.
     roots = written(components(near_links(prints.select("print", F.col("print").alias("owner")), max_distance)), "roots")
     joined = prints.join(roots, prints["print"] == roots["node"], "left").select(
