@@ -8,7 +8,7 @@ characters whose bytes are split over several tokens come back whole.
 BPE works on one match of the split pattern at a time, and a match never holds
 a white-space character after another kind of character.  Text can therefore
 be cut before such a space without changing its ids.  Words repeat, so each
-worker encodes a word once and looks it up afterwards.
+worker encodes a word once and looks it up afterwards, once for a batch of texts.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from operator import not_
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
@@ -39,9 +40,11 @@ _CUT_IN_RUN = re.compile(f"[{_SPACES}] (?:[{_SPACES}]|$)")
 _BEFORE_SPACE = re.compile(f"[^{_SPACES}](?=[{_SPACES}])")
 
 #: Bounds on a worker's word table and on the text given to the library at once.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 CACHED_LENGTH = 64
 SEGMENT = 1 << 16
+#: Texts whose words are looked up together; each distinct word of them is looked up once.
+TEXTS_TOGETHER = 512
 _TOGETHER = 64
 
 
@@ -134,21 +137,28 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         known = self.words
-        split = [None if _in_run(text) else text.split(" ") for text in texts]
-        firsts = [words and words.pop(0) for words in split]
-        found = [words and list(map(known.get, words)) for words in split]
-        missing: set[str] = set()
-        for words, ids in zip(split, found):
-            if ids and None in ids:
-                missing.update(compress(words, map(not_, ids)))
-        known.update(self._learn(list(missing)))
-        for text, first, words, ids in zip(texts, firsts, split, found):
-            if words is None:
+        whole = [_in_run(text) for text in texts]
+        lists = pc.split_pattern(pa.array(compress(texts, map(not_, whole)), pa.large_string()), " ")
+        bounds = lists.offsets.to_numpy()
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
+        found = list(map(known.get, words))
+        missing = [word for word, ids in zip(words, found) if ids is None]
+        if missing:
+            known.update(self._learn(missing))
+            found = list(map(known.__getitem__, words))
+        joined = pa.array(found, pa.large_binary()).take(coded.indices)
+        _, ends, data = joined.buffers()
+        ends, data = np.frombuffer(ends or b"", np.int64), memoryview(data or b"")
+        at = 0
+        for text, alone in zip(texts, whole):
+            if alone:
                 yield self._whole(text)
                 continue
-            if None in ids:
-                ids = map(known.__getitem__, words)
-            yield np.frombuffer(self._whole(first).tobytes() + b"".join(ids), np.uint32)
+            # The first word has no space before it.
+            rest = data[ends[bounds[at] + 1] : ends[bounds[at + 1]]]
+            yield np.frombuffer(b"".join([self._whole(text.partition(" ")[0]).tobytes(), rest]), np.uint32)
+            at += 1
         if len(known) > CACHED_WORDS:
             known.clear()
         for word in missing:
@@ -190,7 +200,7 @@ def encode_texts(docs: DataFrame, definition: str, *, id_col: str = "doc_id", te
 
     def encode(batches):
         bpe = codec(shared.value)
-        for batch in pieces(batches):
+        for batch in pieces(batches, TEXTS_TOGETHER):
             texts = batch.column(1).fill_null("").to_pylist()
             ids = list(bpe.encode(texts))
             starts = [bpe.starts(text, x) for text, x in zip(texts, ids)]

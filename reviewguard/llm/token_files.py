@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewguard.llm.bpe import codec
+from reviewguard.llm.bpe import TEXTS_TOGETHER, codec
 from reviewguard.llm.frames import pieces, shared_job_dir, written
 
 _HEAD = "<4sIQQQ"
@@ -87,7 +87,7 @@ def write_token_files(
 
     def encode(batches):
         bpe = codec(shared.value)
-        for batch in pieces(batches):
+        for batch in pieces(batches, TEXTS_TOGETHER):
             texts = batch.column(1).fill_null("").to_pylist()
             ids = [np.append(x, end_id).astype(kind) for x in bpe.encode(texts)]
             yield pa.RecordBatch.from_arrays(
