@@ -41,6 +41,7 @@ _BEFORE_SPACE = re.compile(f"[^{_SPACES}](?=[{_SPACES}])")
 
 #: Bounds on a worker's word table and on the text given to the library at once.
 CACHED_WORDS = 600_000
+KEPT_WORDS = 100_000
 CACHED_LENGTH = 64
 SEGMENT = 1 << 16
 #: Texts whose words are looked up together; each distinct word of them is looked up once.
@@ -159,11 +160,18 @@ class ByteBpe:
             rest = data[ends[bounds[at] + 1] : ends[bounds[at + 1]]]
             yield np.frombuffer(b"".join([self._whole(text.partition(" ")[0]).tobytes(), rest]), np.uint32)
             at += 1
-        if len(known) > CACHED_WORDS:
-            known.clear()
         for word in missing:
             if len(word) > CACHED_LENGTH:
                 known.pop(word, None)
+        if len(known) > CACHED_WORDS:
+            self.forget()
+
+    def forget(self) -> None:
+        """Leaves only the words met first, most of which are frequent.
+
+        Workers outlive their tasks, so a task calls this when it ends.
+        """
+        self.words = dict(itertools.islice(self.words.items(), KEPT_WORDS))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
@@ -205,6 +213,7 @@ def encode_texts(docs: DataFrame, definition: str, *, id_col: str = "doc_id", te
             ids = list(bpe.encode(texts))
             starts = [bpe.starts(text, x) for text, x in zip(texts, ids)]
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(ids), _lists(starts)], ["id", "ids", "starts"])
+        bpe.forget()
 
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = plain.schema["id"].dataType.simpleString()

@@ -94,6 +94,7 @@ def write_token_files(
                 [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids])],
                 ["id", "n", "ids"],
             )
+        bpe.forget()
 
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     tokens = written(plain.mapInArrow(encode, "id long, n long, ids binary"), "token_ids")
