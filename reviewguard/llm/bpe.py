@@ -40,7 +40,7 @@ _CUT_IN_RUN = re.compile(f"[{_SPACES}] (?:[{_SPACES}]|$)")
 _BEFORE_SPACE = re.compile(f"[^{_SPACES}](?=[{_SPACES}])")
 
 #: Bounds on a worker's word table and on the text given to the library at once.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 KEPT_WORDS = 100_000
 CACHED_LENGTH = 64
 SEGMENT = 1 << 16
@@ -197,6 +197,12 @@ def codec(definition: str) -> ByteBpe:
     return ByteBpe(definition)
 
 
+@lru_cache(maxsize=2)
+def token_table(definition: str) -> list[bytes]:
+    """The bytes of each token, for workers that only decode and so need no tokenizer."""
+    return ByteBpe(definition).token_bytes
+
+
 def encode_texts(docs: DataFrame, definition: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, token ids and the character at which each token starts.
 
@@ -227,8 +233,8 @@ def decode_ids(coded: DataFrame, definition: str, *, ids_col: str = "ids", to: s
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        bpe = codec(shared.value)
-        return ids.map(bpe.decode, na_action="ignore")
+        token = token_table(shared.value).__getitem__
+        return ids.map(lambda x: b"".join(map(token, x.tolist())), na_action="ignore")
 
     return coded.withColumn(to, decode(ids_col))
 
