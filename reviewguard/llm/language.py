@@ -26,9 +26,25 @@ _LETTER = re.compile(r"[^\W\d_]")
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
+#: What can follow the space after a word: another space, a letter or the first byte of another character.
+_NEXT = [b" ", *(bytes([b]) for b in range(256) if 97 <= b <= 122 or 0xC2 <= b <= 0xF4)]
+
+
+def _spaced(text: str) -> bytes:
+    """Lower-case words with one space around each."""
+    return b" " + b" ".join(text.lower().encode().translate(_LETTERS).split()) + b" "
+
+
 def grams(text: str) -> np.ndarray:
-    """Hash buckets of the 4-byte runs of a text's lower-case words."""
-    data = b" " + b" ".join(text.lower().encode().translate(_LETTERS).split()) + b" "
+    """Hash buckets of the 4-byte runs of a text's lower-case words.
+
+    A text of one ASCII letter is shorter and gets another space.
+    """
+    data = _spaced(text)
+    return _buckets(data.ljust(_GRAM) if data.strip() else b"")
+
+
+def _buckets(data: bytes) -> np.ndarray:
     codes = np.frombuffer(data, np.uint8).astype(np.uint32)
     if len(codes) < _GRAM:
         return np.zeros(0, np.int64)
@@ -51,9 +67,14 @@ class LanguageModel:
         """Language with the largest share of a text, that share, and all its languages.
 
         ``penalty`` is in nats for each language beyond the first, times the logarithm of the
-        number of n-grams.
+        number of n-grams.  A single ASCII letter has the language in which it is most often a word.
         """
-        count = np.bincount(grams(text), minlength=_BUCKETS)
+        found = grams(text)
+        if len(found) == 1 and self.languages and len(word := _spaced(text)) < _GRAM:
+            begun = np.concatenate([_buckets(word + after) for after in _NEXT])
+            likeliest = self.languages[np.exp(self.log_share[np.unique(begun)]).sum(axis=0).argmax()]
+            return likeliest, 1.0, [likeliest]
+        count = np.bincount(found, minlength=_BUCKETS)
         bucket = np.flatnonzero(count)
         if not len(bucket) or not self.languages:
             return NO_LANGUAGE, 0.0, []
