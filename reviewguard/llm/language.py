@@ -86,11 +86,14 @@ class LanguageModel:
         best, chosen, mixture = single.max(), np.array([single.argmax()]), np.ones(1)
         weight = _mix(np.full(every, 1 / every), share, count, rounds)
         order = np.argsort(-weight)
-        for number in range(2, min(4, every) + 1):
+        for number in range(2, every + 1):
+            cost = penalty * (number - 1) * np.log(total + 1)
+            if spare - cost <= best:
+                break  # ``spare`` bounds the likelihood of every mixture, so no larger set is better
             some = order[:number]
             start = np.maximum(weight[some], 1e-6)
             part = _mix(start / start.sum(), share[:, some], count, rounds)
-            fit = spare + count @ np.log(share[:, some] @ part + 1e-300) - penalty * (number - 1) * np.log(total + 1)
+            fit = spare + count @ np.log(share[:, some] @ part + 1e-300) - cost
             if fit > best:
                 best, chosen, mixture = fit, some, part
         top = mixture.argmax()
