@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewguard.llm.bpe import decode_ids, encode_texts
 from reviewguard.llm.decontaminate import benchmark_hits, without_hits
 from reviewguard.llm.exact import exact_duplicates
-from reviewguard.llm.frames import table, written
+from reviewguard.llm.frames import ROW, numbered, table, written
 from reviewguard.llm.jobs import NEAR, held_out, tokenizer_file
 from reviewguard.llm.language import NO_LANGUAGE, fit_languages, identify_languages
 from reviewguard.llm.simhash import near_duplicates
@@ -29,17 +29,21 @@ def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each text."""
-    return _without(docs, exact_duplicates(docs).where("NOT kept"))
+    rows = numbered(docs, "corpus_rows")
+    return _first_of_each(rows, exact_duplicates(rows, id_col=ROW).select(ROW, F.col("keep_id").alias("group")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    return _without(docs, near_duplicates(docs, **NEAR).where("doc_id != component_id"))
+    rows = numbered(docs, "corpus_rows")
+    return _first_of_each(rows, near_duplicates(rows, id_col=ROW, **NEAR).select(ROW, F.col("component_id").alias("group")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return without_hits(docs, benchmark_hits(docs, table(spark, data_dir, "benchmark")))
+    rows = numbered(docs, "corpus_rows")
+    hits = benchmark_hits(rows, table(spark, data_dir, "benchmark"), id_col=ROW)
+    return without_hits(rows, hits, id_col=ROW).drop(ROW)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,10 +53,11 @@ def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ids ``dropped`` has."""
-    gone = dropped.select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of each group: that with the smallest id, or any if all lack one."""
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("group").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").drop(ROW)
 
 
 STAGES = [

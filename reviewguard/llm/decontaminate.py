@@ -152,6 +152,9 @@ def _runs(text: str, found: list[tuple]) -> list[dict]:
 
 
 def without_hits(docs: DataFrame, hits: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """The documents in which no benchmark window occurs."""
+    """The documents in which no benchmark window occurs.
+
+    Documents that share an id go together, so ``id_col`` should be unique.
+    """
     found = hits.where("n_hit > 0").select(F.col(id_col).alias("hit_id")).distinct()
     return docs.join(found, docs[id_col].eqNullSafe(found["hit_id"]), "left_anti")

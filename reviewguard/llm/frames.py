@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewguard.sources.workspace import run_dir
 
@@ -26,6 +27,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A column that tells rows apart whose ids are missing or repeated.
+ROW = "__row"
+
+
+def numbered(df: DataFrame, job: str) -> DataFrame:
+    """``df`` with a number of its own for each row in ``ROW``, written so that the numbers stay."""
+    return written(df.withColumn(ROW, F.monotonically_increasing_id()), job)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut into slices of a few rows, so that Python objects stay few."""
     for batch in batches:
