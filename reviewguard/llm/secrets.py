@@ -23,9 +23,11 @@ ASSIGNED = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "format")
 _SHORTEST = 12
+#: Whole runs of the characters that an assigned credential may have.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % _SHORTEST)
+_UNDOTTED = re.compile(r"[^.]{%d,}" % _SHORTEST)
 
 #: A symbol is a class of characters; within a class, all characters are equally likely.
 _CLASSES = {"d": "0123456789", "h": "abcdef", "l": "ghijklmnopqrstuvwxyz", "H": "ABCDEF", "L": "GHIJKLMNOPQRSTUVWXYZ"}
@@ -136,16 +138,35 @@ class FormatModel:
 
     def score(self, text: str) -> float:
         """Log likelihood ratio per character."""
+        likeliest = max((a.likelihood(text) for a in self.automata), default=-math.inf)
+        if likeliest == -math.inf:
+            return likeliest
         plain = sum(math.log(self.letters.get(c, self.unseen)) for c in text)
-        return max((a.likelihood(text) - plain for a in self.automata), default=-math.inf) / max(1, len(text))
+        return (likeliest - plain) / max(1, len(text))
 
     def spans(self, text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-        """Candidates that score as credentials and lie outside the spans already taken."""
+        """Candidates that score as credentials and lie outside the spans already taken.
+
+        A candidate is a run of credential characters.  If it is none as a whole, it is tried
+        without the dots around it, which may end a sentence, and then part by part between dots.
+        """
+
+        def credential(start: int, end: int) -> bool:
+            free = all(end <= first or last <= start for first, last, _ in taken)
+            return free and end - start >= _SHORTEST and self.score(text[start:end]) >= max(0.0, self.threshold)
+
         found = []
         for m in CANDIDATE.finditer(text):
-            free = all(m.end() <= start or end <= m.start() for start, end, _ in taken)
-            if free and self.score(m[0]) >= max(0.0, self.threshold):
-                found.append((m.start(), m.end(), "format"))
+            start, end = m.span()
+            inner = start + len(m[0]) - len(m[0].lstrip(".")), end - len(m[0]) + len(m[0].rstrip("."))
+            if credential(start, end):
+                found.append((start, end, "format"))
+            elif "." in m[0]:
+                if inner != (start, end) and credential(*inner):
+                    found.append((*inner, "format"))
+                else:
+                    parts = (part.span() for part in _UNDOTTED.finditer(text, start, end))
+                    found += [(*part, "format") for part in parts if credential(*part)]
         return found
 
 
