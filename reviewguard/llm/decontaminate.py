@@ -8,6 +8,7 @@ their place in the original text.
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewguard.llm.frames import pieces, written
+from reviewguard.llm.frames import ROW, numbered, pieces, written
 
 #: ASCII letters in lower case, digits and all bytes of other characters; the rest separates words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -59,23 +60,28 @@ def benchmark_hits(
     runs of hit words as ``first`` and ``last`` word and ``start`` and ``end`` character of the
     original text.  Null texts have no words.  Rows that share an item id are one item, and
     items without an id hit words but are not named.  The automaton holds ``block_windows``
-    windows; a larger benchmark is searched in blocks, and the hits of blocks are merged by
-    document id.  Other columns are not read.
+    windows; a larger benchmark is searched in blocks, whose hits are merged row by row, so the
+    result is the same for every block size.  Other columns are not read.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    parts = [_scan(plain, kind, block) for block in _blocks(benchmark, window, item_col, item_text_col, block_windows)]
-    if len(parts) == 1:
-        hits = parts[0]
+    blocks = _blocks(benchmark, window, item_col, item_text_col, block_windows)
+    block, second = next(blocks), next(blocks, None)
+    if second is None:
+        hits = _scan(plain, kind, block)
     else:
-        hits = written(parts[0], "hits")
-        for part in parts[1:]:
-            hits = hits.union(written(part, "hits"))
+        rows = numbered(plain, "hits").select(F.struct(ROW, "id").alias("id"), "text")
+        kind = rows.schema["id"].dataType.simpleString()
+        hits = None
+        for block in chain([block, second], blocks):
+            part = written(_scan(rows, kind, block), "hits")
+            hits = part if hits is None else hits.union(part)
         hits = hits.groupBy("id").agg(
             F.max("n_words").alias("n_words"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
             F.flatten(F.collect_list("hits")).alias("hits"),
         )
+        hits = hits.mapInArrow(_joined, hits.schema).withColumn("id", F.col("id.id"))
     hit = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.sequence(x["first"], x["last"]))))
     return hits.select(F.col("id").alias(id_col), "n_words", F.size(hit).cast("long").alias("n_hit"), "items", "hits")
 
@@ -122,6 +128,22 @@ def _scan(plain: DataFrame, kind: str, block: dict[bytes, set]) -> DataFrame:
     return plain.mapInArrow(scan, f"id {kind}, n_words long, items array<string>, hits array<{run}>")
 
 
+def _joined(batches):
+    """Rows whose hits, the runs of several blocks, are joined where they overlap or touch."""
+    for batch in pieces(batches):
+        column = batch.schema.get_field_index("hits")
+        merged = []
+        for hits in batch.column(column).to_pylist():
+            runs: list[dict] = []
+            for hit in sorted(hits, key=lambda x: x["first"]):
+                if not runs or hit["first"] > runs[-1]["last"] + 1:
+                    runs.append(hit)
+                elif hit["last"] > runs[-1]["last"]:
+                    runs[-1] |= {"last": hit["last"], "end": hit["end"]}
+            merged.append(runs)
+        yield batch.set_column(column, "hits", pa.array(merged, batch.schema.field(column).type))
+
+
 def _search(automaton, words: list[bytes]) -> list[tuple[int, int, tuple[int, ...]]]:
     """First word, last word and items of each window that occurs."""
     joined = b" " + b" ".join(words) + b" "
