@@ -12,7 +12,9 @@ from reviewguard.llm.decontaminate import benchmark_hits
 from reviewguard.llm.exact import exact_duplicates
 from reviewguard.llm.frames import shared_job_dir, table
 from reviewguard.llm.language import fit_languages, identify_languages
+from reviewguard.llm.licenses import CONFIDENCE, NAME, Rule, find_licenses, license_rules
 from reviewguard.llm.lines import drop_repeated_lines
+from reviewguard.llm.search import rank_documents
 from reviewguard.llm.secrets import find_secrets, fit_formats
 from reviewguard.llm.simhash import near_duplicates
 from reviewguard.llm.token_files import read_token_files, write_token_files
@@ -117,3 +119,32 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(base), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
     )
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks all documents for each benchmark item by the terms they share."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+#: Names that are looked for word by word, whatever else is said around them.
+PLAIN_NAMES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names the licenses that each document mentions, and where it names common ones."""
+    named = [Rule(label, NAME, tuple(name.split()), name) for name, label in PLAIN_NAMES.items()]
+    found = find_licenses(table(spark, data_dir, "documents"), named + license_rules())
+    base = found.withColumn("base", F.filter("found", lambda x: x["rule"] < len(named)))
+    kept = F.filter("found", lambda x: x["kept"])
+    labels = lambda *lists: F.array_join(F.array_sort(F.array_distinct(F.concat(*[x["label"] for x in lists]))), ",")
+    sure = F.transform(kept, lambda x: F.element_at(F.array(*map(F.lit, CONFIDENCE.values())), x["rank"]))
+    return base.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.col("base.first")).cast("long").alias("first_word"),
+        F.array_max(F.col("base.first")).cast("long").alias("last_word"),
+        labels(F.col("base")).alias("base_labels"),
+        labels(F.col("base"), kept).alias("labels"),
+        F.coalesce(F.array_max(sure), F.lit(0.0)).alias("score"),
+    )
