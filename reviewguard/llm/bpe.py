@@ -5,10 +5,10 @@ maps text to token ids and, through the byte lengths of the tokens, to the
 character at which each token starts.  Decoding reverses the byte table, so
 characters whose bytes are split over several tokens come back whole.
 
-BPE works on one match of the split pattern at a time, and a match never holds
-a white-space character after another kind of character.  Text can therefore
-be cut before such a space without changing its ids.  Words repeat, so each
-worker encodes a word once and looks it up afterwards, once for a batch of texts.
+BPE works on one match of the split pattern at a time, here called a piece.  Most
+pieces repeat, so each worker merges a piece once and looks it up afterwards.  A piece
+never holds white space after another kind of character, so a long text can be
+cut before such white space without changing its ids.
 """
 
 from __future__ import annotations
@@ -17,15 +17,12 @@ import base64
 import itertools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import compress
-from operator import not_
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
@@ -34,19 +31,36 @@ from reviewguard.llm.frames import pieces
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Characters with the Unicode property White_Space.
-_SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
-_CUT_IN_RUN = re.compile(f"[{_SPACES}] (?:[{_SPACES}]|$)")
+#: Letters, numbers and white space up to U+024F, and all white space.
+_LETTER, _NUMBER, _SPACE = "A-Za-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+_SPACES = _SPACE + r"\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BEFORE_SPACE = re.compile(f"[^{_SPACES}](?=[{_SPACES}])")
 
-#: Bounds on a worker's word table and on the text given to the library at once.
-CACHED_WORDS = 300_000
-KEPT_WORDS = 100_000
+#: The split pattern for Latin text with usual punctuation, which the faster engine knows, and for other
+#: scripts and symbols of which every library knows alike which are letters and numbers.
+_SPLITS = (
+    (
+        re.compile(r"[\0-\u024f\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]*"),
+        re.compile(
+            f" ?[{_LETTER}]+| ?[{_NUMBER}]+|'(?:s|t|re|ve|m|ll|d)| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
+            f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+        ),
+    ),
+    (
+        re.compile(r"[\0-\u06ff\u2000-\u2bff\u3000-\u30ff\u4e00-\u9fcc\uac00-\ud7a3\U0001f300-\U0001faff]*"),
+        regex.compile(SPLIT_PATTERN),
+    ),
+)
+
+#: Bounds on a worker's table of pieces and on the text that is split at once.
+CACHED_PIECES = 400_000
+KEPT_PIECES = 250_000
 CACHED_LENGTH = 64
 SEGMENT = 1 << 16
-#: Texts whose words are looked up together; each distinct word of them is looked up once.
-TEXTS_TOGETHER = 512
+#: Texts whose new pieces are merged together.
+TEXTS_TOGETHER = 128
 _TOGETHER = 64
+_BETWEEN = "\0"  # no byte is written as this character
 
 
 def byte_characters() -> list[str]:
@@ -104,74 +118,63 @@ class ByteBpe:
         for token, number in vocabulary.items():
             self.token_bytes[number] = bytes(byte_of[c] for c in token)
         self.lengths = np.array([len(t) for t in self.token_bytes], np.int64)
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32) for x in found]
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words as they stand after a space, in little-endian bytes."""
-        plain = [w for w in words if w and w == w.strip() and len(w) <= CACHED_LENGTH]
-        known = {w: self._whole(" " + w).tobytes() for w in set(words).difference(plain)}
-        parts = [plain[start : start + _TOGETHER] for start in range(0, len(plain), _TOGETHER)]
-        found = self._ids([" " + " ".join(part) for part in parts])
-        if parts:
-            ends = np.cumsum([len(w.encode()) + 1 for w in plain])
-            ids = np.concatenate(found)
-            cuts = (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1) * 4
-            data, last = ids.tobytes(), 0
-            for word, cut in zip(plain, cuts.tolist()):
-                known[word] = data[last:cut]
-                last = cut
-        return known
-
-    def _whole(self, text: str) -> np.ndarray:
-        """Ids of a text given to the library itself, in segments of bounded length."""
-        parts, start = [], 0
-        while len(text) - start > SEGMENT and (cut := _BEFORE_SPACE.search(text, start + SEGMENT)):
-            parts.append(text[start : cut.end()])
-            start = cut.end()
-        parts.append(text[start:])
-        return np.concatenate([self._ids([part])[0] for part in parts])
+        # The split pattern is applied apart from the merges, so that a piece is merged once.
+        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Split(_BETWEEN, "removed")
+        self.characters = dict(enumerate(byte_characters()))
+        self.known: dict[str, bytes] = {}
+
+    def _pieces(self, text: str) -> list[str]:
+        """The matches of the split pattern in a text."""
+        for known, split in _SPLITS:
+            if known.fullmatch(text):
+                return split.findall(text)
+        return [text[first:last] for _, (first, last) in self.split(text)]
+
+    def _merge(self, pieces: list[str]) -> None:
+        """Adds the ids of pieces, in little-endian bytes, to the table."""
+        written = [piece.encode().decode("latin-1").translate(self.characters) for piece in pieces]
+        parts = [_BETWEEN.join(written[start : start + _TOGETHER]) for start in range(0, len(pieces), _TOGETHER)]
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        ids = np.concatenate([np.array(x.ids, np.uint32) for x in found])
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(list(map(len, written)))) + 1
+        data, last = ids.tobytes(), 0
+        for piece, cut in zip(pieces, (4 * ends).tolist()):
+            self.known[piece] = data[last:cut]
+            last = cut
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        known = self.words
-        whole = [_in_run(text) for text in texts]
-        lists = pc.split_pattern(pa.array(compress(texts, map(not_, whole)), pa.large_string()), " ")
-        bounds = lists.offsets.to_numpy()
-        coded = lists.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # faster than to_pylist
-        found = list(map(known.get, words))
-        missing = [word for word, ids in zip(words, found) if ids is None]
-        if missing:
-            known.update(self._learn(missing))
-            found = list(map(known.__getitem__, words))
-        joined = pa.array(found, pa.large_binary()).take(coded.indices)
-        _, ends, data = joined.buffers()
-        ends, data = np.frombuffer(ends or b"", np.int64), memoryview(data or b"")
-        at = 0
-        for text, alone in zip(texts, whole):
-            if alone:
-                yield self._whole(text)
-                continue
-            # The first word has no space before it.
-            rest = data[ends[bounds[at] + 1] : ends[bounds[at + 1]]]
-            yield np.frombuffer(b"".join([self._whole(text.partition(" ")[0]).tobytes(), rest]), np.uint32)
-            at += 1
-        for word in missing:
-            if len(word) > CACHED_LENGTH:
-                known.pop(word, None)
-        if len(known) > CACHED_WORDS:
+        short = [self._pieces(text) if len(text) <= SEGMENT else [] for text in texts]
+        self._learn(itertools.chain.from_iterable(short))
+        for text, pieces in zip(texts, short):
+            data = map(self.known.__getitem__, pieces) if len(text) <= SEGMENT else self._segments(text)
+            yield np.frombuffer(b"".join(data), np.uint32)
+        if len(self.known) > CACHED_PIECES:
             self.forget()
 
+    def _segments(self, text: str) -> Iterator[bytes]:
+        """Ids of a long text, segment by segment."""
+        start = 0
+        while start < len(text):
+            cut = _BEFORE_SPACE.search(text, start + SEGMENT)
+            end = cut.end() if cut else len(text)
+            pieces = self._pieces(text[start:end])
+            self._learn(pieces)
+            yield from map(self.known.__getitem__, pieces)
+            start = end
+
+    def _learn(self, pieces: Iterable[str]) -> None:
+        if new := list(set(pieces).difference(self.known)):
+            self._merge(new)
+
     def forget(self) -> None:
-        """Leaves only the words met first, most of which are frequent.
+        """Leaves only the pieces met first, most of which are frequent.
 
         Workers outlive their tasks, so a task calls this when it ends.
         """
-        self.words = dict(itertools.islice(self.words.items(), KEPT_WORDS))
+        some = itertools.islice(self.known.items(), KEPT_PIECES)
+        self.known = {piece: ids for piece, ids in some if len(piece) <= CACHED_LENGTH}
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
@@ -184,13 +187,6 @@ class ByteBpe:
         return character[np.cumsum(self.lengths[ids]) - self.lengths[ids]]
 
 
-def _in_run(text: str) -> bool:
-    """Whether cutting before each space would cut a run of white space that is one token."""
-    if "  " in text or any(c + " " in text for c in "\n\t\r\x0b\x0c\x85\xa0") or text.endswith(" "):
-        return bool(_CUT_IN_RUN.search(text))
-    return not text.isascii() and bool(_CUT_IN_RUN.search(text))
-
-
 @lru_cache(maxsize=2)
 def codec(definition: str) -> ByteBpe:
     """This worker's codec for a tokenizer definition."""
@@ -231,10 +227,10 @@ def decode_ids(coded: DataFrame, definition: str, *, ids_col: str = "ids", to: s
     """``coded`` with the bytes that its token ids stand for; null ids give null."""
     shared = coded.sparkSession.sparkContext.broadcast(definition)
 
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def decode(ids: pa.Array) -> pa.Array:
         token = token_table(shared.value).__getitem__
-        return ids.map(lambda x: b"".join(map(token, x.tolist())), na_action="ignore")
+        return pa.array([None if x is None else b"".join(map(token, x)) for x in ids.to_pylist()], pa.binary())
 
     return coded.withColumn(to, decode(ids_col))
 

@@ -21,7 +21,9 @@ def reference(folder):
 def test_ids_equal_those_of_the_rank_library(tokenizers):
     random.seed(2)
     texts = ["".join(random.choices(" \n\tab'sé\xa0\x1c1.½日", k=random.randint(0, 30))) for _ in range(3000)]
-    texts += ["", "<|endoftext|> it's", "word " * 40_000, "y" * 100 + " " + "z" * 100]
+    scripts = " \n'sAé²½\u0250\u2019\u2003日ж한\u0378𐐀😀\U0001fbf3\u3000"
+    texts += ["".join(random.choices(scripts[:n], k=random.randint(0, 20))) for n in (10, 12, 17, 23) for _ in range(1000)]
+    texts += ["a\x1c b\u2028\u2003 " * 20_000, "", "<|endoftext|> it's", "word " * 40_000, "y" * 100 + " " + "z" * 100]
     want = reference(tokenizers)
     for name in ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken"):
         codec = ByteBpe(tokenizer_json(os.path.join(tokenizers, name)))
