@@ -7,7 +7,6 @@ whose likelihood, less a penalty for each further language, is largest.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,6 @@ from reviewguard.llm.frames import pieces
 NO_LANGUAGE = "und"
 _GRAM = 4
 _BUCKETS = 1 << 15
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters and all bytes of other characters stay; the rest separates words.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -112,6 +110,8 @@ def _mix(weight: np.ndarray, share: np.ndarray, count: np.ndarray, rounds: int)
 def fit_languages(labelled: DataFrame, *, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Counts the n-grams of every labelled text; rows without a label or text are left out.
 
+    Without any labelled text the model knows no language, and all texts are ``und`` to it.
+
     The driver receives one count per language and bucket, however many texts there are.
     """
 
@@ -145,7 +145,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
 
     @F.pandas_udf("lang_pred string, score double, languages array<string>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        rows = [shared.value.predict(t if t and _LETTER.search(t) else "") for t in texts]
+        rows = [shared.value.predict(t if t and any(map(str.isalpha, t)) else "") for t in texts]
         return pd.DataFrame(rows, columns=["lang_pred", "score", "languages"])
 
     # Said to be nondeterministic, or a filter on the result would identify every text once more.

@@ -12,11 +12,13 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewguard.llm.frames import written
+from reviewguard.llm.frames import pieces, written
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -28,6 +30,7 @@ _SHORTEST = 12
 #: Whole runs of the characters that an assigned credential may have.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % _SHORTEST)
 _UNDOTTED = re.compile(r"[^.]{%d,}" % _SHORTEST)
+_CHARACTERS = sorted(c for c in map(chr, range(128)) if re.match(r"[A-Za-z0-9+/_.=-]", c))
 
 #: A symbol is a class of characters; within a class, all characters are equally likely.
 _CLASSES = {"d": "0123456789", "h": "abcdef", "l": "ghijklmnopqrstuvwxyz", "H": "ABCDEF", "L": "GHIJKLMNOPQRSTUVWXYZ"}
@@ -125,14 +128,16 @@ class FormatAutomaton:
 
 
 class FormatModel:
-    """Automata of credential formats against the characters of ordinary long words."""
+    """Automata of credential formats against the characters of ordinary text."""
 
-    def __init__(self, examples: dict[str, list[str]], ordinary: list[str], accepted: float = 0.95):
-        """A string is a credential if it scores as high as the share ``accepted`` of the examples."""
+    def __init__(self, examples: dict[str, list[str]], ordinary: dict[str, int], accepted: float = 0.95):
+        """A string is a credential if it scores as high as the share ``accepted`` of the examples.
+
+        ``ordinary`` says how often each character stands in ordinary text.
+        """
         self.automata = [FormatAutomaton(found) for _, found in sorted(examples.items()) if found]
-        letters = Counter("".join(ordinary))
-        self.unseen = 1 / (letters.total() + 100)
-        self.letters = {c: (n + 1) * self.unseen for c, n in letters.items()}
+        count = {c: ordinary.get(c, 0) + 1 for c in _CHARACTERS}
+        self.letters = {c: math.log(n / sum(count.values())) for c, n in count.items()}
         scores = sorted(self.score(text) for found in examples.values() for text in found)
         self.threshold = scores[int((1 - accepted) * len(scores))] if scores else math.inf
 
@@ -141,19 +146,19 @@ class FormatModel:
         likeliest = max((a.likelihood(text) for a in self.automata), default=-math.inf)
         if likeliest == -math.inf:
             return likeliest
-        plain = sum(math.log(self.letters.get(c, self.unseen)) for c in text)
+        plain = sum(map(self.letters.__getitem__, text))
         return (likeliest - plain) / max(1, len(text))
 
     def spans(self, text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-        """Candidates that score as credentials and lie outside the spans already taken.
+        """Candidates that score as credentials, but for those that lie within a span already taken.
 
-        A candidate is a run of credential characters.  If it is none as a whole, it is tried
+        A candidate is a run of credential characters.  If it is no credential as a whole, it is tried
         without the dots around it, which may end a sentence, and then part by part between dots.
         """
 
         def credential(start: int, end: int) -> bool:
-            free = all(end <= first or last <= start for first, last, _ in taken)
-            return free and end - start >= _SHORTEST and self.score(text[start:end]) >= max(0.0, self.threshold)
+            within = any(first <= start and end <= last for first, last, _ in taken)
+            return not within and end - start >= _SHORTEST and self.score(text[start:end]) >= max(0.0, self.threshold)
 
         found = []
         for m in CANDIDATE.finditer(text):
@@ -174,36 +179,45 @@ def fit_formats(docs: DataFrame, *, text_col: str = "text", examples: int = 2000
     """Learns formats from credentials that an assignment or a fixed prefix labels as such.
 
     The automata are fitted on at most ``examples`` distinct credentials per kind, those with
-    the smallest hashes, and as many ordinary words, of which each document offers one.  All
-    documents are read for them.
+    the smallest hashes.  What ordinary text looks like is counted over all characters of all
+    texts, but for those of the credentials.
     """
 
-    @F.pandas_udf("array<struct<kind: string, value: string>>")
-    def labelled(texts: pd.Series) -> pd.Series:
-        def of(text: str | None) -> list[dict]:
-            text = text or ""
-            found = {("assign", m[2]) for m in ASSIGNED.finditer(text) if len(m[2]) >= _SHORTEST}
-            found |= {("access", m[0]) for m in ACCESS_KEY.finditer(text)}
-            words = text.split()
-            found |= {("", word) for word in words[len(text) % max(1, len(words)) :][:1]}
-            return [{"kind": kind, "value": value} for kind, value in found]
+    def characters(text: str) -> np.ndarray:
+        return np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
 
-        return texts.map(of)
+    def read(batches):
+        letters = np.zeros(256, np.int64)
+        for batch in pieces(batches):
+            found: set[tuple[str, str]] = set()
+            for text in batch.column(0).fill_null("").to_pylist():
+                secrets = [("assign", m[2]) for m in ASSIGNED.finditer(text) if len(m[2]) >= _SHORTEST]
+                secrets += [("access", m[0]) for m in ACCESS_KEY.finditer(text)]
+                letters += characters(text) - characters("".join(value for _, value in secrets))
+                found.update(secrets)
+            yield rows(*zip(*found), [1] * len(found)) if found else rows([], [], [])
+        yield rows([""] * len(_CHARACTERS), _CHARACTERS, [max(0, letters[ord(c)]) for c in _CHARACTERS])
+
+    def rows(kinds, values, counts):
+        columns = [pa.array(kinds, pa.string()), pa.array(values, pa.string()), pa.array(counts, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["kind", "value", "n"])
 
-    found = written(docs.select(F.explode(labelled(text_col)).alias("x")).select("x.*").distinct(), "credentials")
+    read_once = docs.select(F.col(text_col)).mapInArrow(read, "kind string, value string, n long")
+    found = written(read_once.groupBy("kind", "value").agg(F.sum("n").alias("n")), "credentials")
 
     def some(kind: str) -> list[str]:
-        rows = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples)
-        return [row.value for row in rows.collect()]
+        ordered = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value")
+        return [row.value for row in ordered.limit(examples).collect()]
 
-    return FormatModel({"assign": some("assign"), "access": some("access")}, some(""))
+    ordinary = {row.value: row.n for row in found.where("kind = ''").collect()}  # a row per character
+    return FormatModel({"assign": some("assign"), "access": some("access")}, ordinary)
 
 
 def find_secrets(docs: DataFrame, model: FormatModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``found``, spans of kind, start and end in characters.
 
-    Spans of fixed patterns come whole, overlaps included; the formats add candidates outside
-    them, of kind ``format``.  A null text has none.  Other columns are not read.
+    Spans of fixed patterns come whole, overlaps included; the formats add candidates of kind
+    ``format`` that are not within one of them.  A null text has none.  Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
