@@ -42,8 +42,6 @@ class SentimentConfig:
     min_df: int = 2
     c: float = 1.0
     max_iter: int = 1000
-    test_share: float = 0.2
-    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -86,6 +84,7 @@ class AnomalyConfig:
     n_trees: int = 200
     max_samples: int = 256
     text_dims: int = 10
+    text_channel: str = "lsa"  # or "dense"
     lsa_max_terms: int = 20_000
     lsa_min_df: int = 2
     seed: int = 42

@@ -1,22 +1,25 @@
 """Linear text models: class-balanced logistic regression and ridge regression.
 
-Both are MLlib estimators on sparse vectors.  Regularisation is mapped from
-the C / alpha parametrisation: with unstandardised features, logistic
-``regParam = 1 / (C * sum of weights)`` and ridge
-``regParam = alpha * stddev_samp(y) / n`` (L-BFGS scales the label by its
-standard deviation internally).
+Both are MLlib models on sparse vectors.  The logistic regression is fitted by MLlib, whose
+``regParam`` is ``1 / (C * sum of weights)`` for unstandardised features; the ridge
+regression by Newton's method, which reads the rows far less often.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.common import _py2java
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewguard.models.newton import minimise, squared
 from reviewguard.models.vectorise import TextVectoriser, fit_vectoriser
 
 
@@ -130,12 +133,15 @@ def fit_ridge(
     min_df: int = 2, ngram_max: int = 2, max_iter: int = 1000,
 ) -> ScoreModel:
     vec = fit_vectoriser(train, text_col, min_df=min_df, max_terms=max_terms, ngram_max=ngram_max)
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(F.col(target).cast("double")).alias("sd")).first()
-    n = stats.n
-    sd = stats.sd or 1.0
-    feats = vec.tfidf(train, text_col, "_features").select("_features", F.col(target).cast("double").alias("_y"))
-    lr = LinearRegression(
-        featuresCol="_features", labelCol="_y", regParam=alpha * sd / max(n, 1), elasticNetParam=0.0,
-        standardization=False, solver="l-bfgs", maxIter=max_iter, tol=1e-9, fitIntercept=True,
+    feats = vec.tfidf(train, text_col, "_features").select(
+        "_features", F.col(target).cast("double").alias("_y"), F.lit(1.0).alias("_w")
     )
-    return ScoreModel(vec, lr.fit(feats))
+    found = minimise(feats, max(1, len(vec.terms)), squared, alpha, most_steps=max_iter)
+    return ScoreModel(vec, linear_model(train.sparkSession, found))
+
+
+def linear_model(spark: SparkSession, found: np.ndarray) -> LinearRegressionModel:
+    """A model of given coefficients, the last being the intercept."""
+    weights = _py2java(spark.sparkContext, Vectors.dense(found[:-1]))
+    name = "org.apache.spark.ml.regression.LinearRegressionModel"
+    return LinearRegressionModel(LinearRegressionModel._new_java_obj(name, f"ridge_{uuid.uuid4().hex[:12]}", weights, float(found[-1])))

@@ -4,7 +4,6 @@ model, second-language models, embeddings, leakage ablation and phrase weights."
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,8 +102,7 @@ def lsa_embed(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_embed(spark: SparkSession, data_dir: str) -> DataFrame:
     vecs = ReviewData(spark, data_dir).tables["embeddings"]
     proj = embed.fit_pca(vecs, "embedding", 10)
-    rows = [(i, float(m), proj.components[i].tolist()) for i, m in enumerate(proj.mean)]
-    sinks.publish_table(spark.createDataFrame(rows, "dim int, mean double, directions array<double>"), os.path.join(model_jobs.model_dir(spark, data_dir, "dense_projection")))
+    proj.save(spark, model_jobs.model_dir(spark, data_dir, "dense_projection"))
     return proj.transform(vecs, "embedding").select("vec_id", "embedding")
 
 

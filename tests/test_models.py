@@ -122,3 +122,18 @@ def test_a_saved_model_predicts_on_the_features_it_was_fitted_on(spark, tmp_path
     again = linear.SentimentModel.load(spark, str(tmp_path / "m"))
     assert again.model.getFeaturesCol() == ("tfidf" if tfidf else "counts")
     assert [r.predicted_sentiment for r in again.predict(df).collect()] == [r.label for r in df.collect()]
+
+
+def test_ridge_solves_the_normal_equations(spark, tmp_path):
+    df = _separable(spark)
+    fitted = linear.fit_ridge(df, "score", alpha=0.5)
+    rows = fitted.vectoriser.tfidf(df, "text_cleaned", "x").select("x", "score").collect()
+    x, y = np.array([r.x.toArray() for r in rows]), np.array([r.score for r in rows])
+    centred = x - x.mean(axis=0)
+    want = np.linalg.solve(centred.T @ centred + 0.5 * np.eye(x.shape[1]), centred.T @ (y - y.mean()))
+    assert np.allclose(fitted.model.coefficients.toArray(), want, atol=1e-5)
+    assert np.isclose(fitted.model.intercept, y.mean() - x.mean(axis=0) @ want, atol=1e-5)
+    fitted.save(spark, str(tmp_path / "m"))
+    again = linear.ScoreModel.load(spark, str(tmp_path / "m"))
+    scores = [[r.predicted_score for r in model.predict(df).collect()] for model in (fitted, again)]
+    assert scores[0] == scores[1]
