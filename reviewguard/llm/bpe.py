@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +54,8 @@ _SPLITS = (
 )
 
 #: Bounds on a worker's table of pieces and on the text that is split at once.
-CACHED_PIECES = 400_000
-KEPT_PIECES = 250_000
+CACHED_PIECES = 300_000
+KEPT_PIECES = 100_000
 CACHED_LENGTH = 64
 SEGMENT = 1 << 16
 #: Texts whose new pieces are merged together.
@@ -229,8 +230,12 @@ def decode_ids(coded: DataFrame, definition: str, *, ids_col: str = "ids", to: s
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        token = token_table(shared.value).__getitem__
-        return pa.array([None if x is None else b"".join(map(token, x)) for x in ids.to_pylist()], pa.binary())
+        token, numbers, at = token_table(shared.value).__getitem__, ids.flatten().to_numpy(), 0
+        texts: list[bytes | None] = []
+        for length in pc.list_value_length(ids).to_pylist():  # one text's ids at a time as Python numbers
+            texts.append(None if length is None else b"".join(map(token, numbers[at : at + length].tolist())))
+            at += length or 0
+        return pa.array(texts, pa.binary())
 
     return coded.withColumn(to, decode(ids_col))
 
