@@ -1,5 +1,6 @@
 """Model building blocks against NumPy and planted cases."""
 
+import hashlib
 import math
 import os
 
@@ -7,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewguard.models import embed, forest, linear, vectorise
+from reviewguard.config import AnomalyConfig
+from reviewguard.models import detector, embed, forest, linear, vectorise
 from reviewguard.operators import corpus
 
 
@@ -137,3 +139,34 @@ def test_ridge_solves_the_normal_equations(spark, tmp_path):
     again = linear.ScoreModel.load(spark, str(tmp_path / "m"))
     scores = [[r.predicted_score for r in model.predict(df).collect()] for model in (fitted, again)]
     assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("channel", ["lsa", "dense"])
+def test_a_saved_detector_scores_as_before(spark, tmp_path, channel):
+    # Features and word bags made up for the test.
+    rng = np.random.RandomState(15)
+    cfg = AnomalyConfig(text_channel=channel, n_trees=20)
+    rows = [(f"r{i}", " ".join(rng.choice("plot cast scene light sound".split(), 8)), *rng.standard_normal(12).tolist()) for i in range(200)]
+    df = spark.createDataFrame(rows, ["review_id", "text_cleaned", *cfg.features])
+    fitted = detector.fit_detector(df, cfg)
+    fitted.save(spark, str(tmp_path / "d"))
+    again = detector.Detector.load(spark, str(tmp_path / "d"))
+    scores = lambda model, some: {r.review_id: r.anomaly_score for r in model.score(some).collect()}
+    whole = scores(fitted, df)
+    assert again.channel == channel and scores(again, df) == pytest.approx(whole)
+    few = df.where("review_id in ('r3', 'r77')")
+    assert scores(again, few) == pytest.approx({name: whole[name] for name in ("r3", "r77")})
+
+
+def test_an_unknown_text_channel_is_an_error():
+    with pytest.raises(ValueError, match="sparse"):
+        detector.fit_detector(None, AnomalyConfig(text_channel="sparse"))
+
+
+def test_words_fall_on_fixed_positions(spark):
+    row = spark.createDataFrame([("plot plot cast",), ("",)], "t string").select(embed.word_positions("t").alias("v")).collect()
+    place = lambda word: int(hashlib.md5(word.encode()).hexdigest()[:8], 16) % 64
+    want = np.zeros(64)
+    want[place("plot")] += 2
+    want[place("cast")] += 1
+    assert row[0].v == want.tolist() and not any(row[1].v)
