@@ -47,16 +47,23 @@ def with_terms(df: DataFrame, text_col: str, output: str = "terms", ngram_min: i
 
 
 def term_frequencies(docs: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """(term, doc_freq, term_freq) over documents with a terms array column."""
-    with_id = docs.select(F.monotonically_increasing_id().alias("_doc"), terms_col)
-    # explode_outer: a plain explode makes the optimiser infer a size() filter
+    """(term, doc_freq, term_freq) over documents with a terms array column.
+
+    In a document's sorted terms, the first of each run of equal ones stands for the document,
+    so both counts are sums by term that are combined before the shuffle.
+    """
+    terms = docs.select(F.sort_array(terms_col).alias("_sorted"))
+    first = F.transform(
+        "_sorted",
+        lambda t, i: F.struct(t.alias("term"), F.when(t == F.get("_sorted", i - 1), 0).otherwise(1).alias("first")),
+    )
+    # inline_outer: a plain inline makes the optimiser infer a size() filter
     # and push it below the projection, re-evaluating the whole term expression.
-    per_doc = with_id.select("_doc", F.explode_outer(terms_col).alias("term")).where(F.col("term").isNotNull())
     return (
-        per_doc.groupBy("_doc", "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
+        terms.select(F.inline_outer(first))
+        .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("doc_freq"), F.sum("tf").cast("bigint").alias("term_freq"))
+        .agg(F.sum("first").cast("bigint").alias("doc_freq"), F.count(F.lit(1)).cast("bigint").alias("term_freq"))
     )
 
 

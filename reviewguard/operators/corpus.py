@@ -31,7 +31,7 @@ def stratified_holdout(df: DataFrame, label: str, share: float = 0.2, seed: int
     Rows are range-partitioned by (label, hash) and checkpointed; per-partition
     class counts (one small row per partition) give each partition's starting
     rank, and a second pass numbers rows locally.  No class is ever gathered
-    into one task.
+    into one task, nor are the copies of one row: a random number orders them.
     """
     from pyspark import TaskContext
 
@@ -40,11 +40,10 @@ def stratified_holdout(df: DataFrame, label: str, share: float = 0.2, seed: int
     spark = df.sparkSession
     shared_dir(spark)
     cols = df.columns
-    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])).withColumn("_copy", F.rand(seed))
     counts = {r[label]: r["n"] for r in keyed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = _quotas(counts, share)
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = keyed.repartitionByRange(parts, F.col(label), F.col("_h")).sortWithinPartitions(label, "_h").checkpoint()
+    ranged = keyed.repartitionByRange(label, "_h", "_copy").sortWithinPartitions(label, "_h").drop("_copy").checkpoint()
 
     def partition_counts(batches):
         import pandas as pd

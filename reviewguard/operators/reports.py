@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewguard.operators.ranks import OrderedCounts
+
 
 def _rows(*structs: Column) -> Column:
     return F.inline(F.array(*structs))
@@ -130,28 +132,43 @@ def _describe_groups() -> tuple[tuple[str, Column], ...]:
 QUANTILES = (0.25, 0.5, 0.75, 0.95)
 
 
-def describe_columns(
-    mart: DataFrame,
-    columns: Sequence[str] = DESCRIBE_COLUMNS,
-    approx: bool = False,
-    accuracy: int = 10_000,
-) -> DataFrame:
+DESCRIBE_SCHEMA = (
+    "grp string, column_name string, count bigint, mean double, std double, min double, "
+    "p25 double, p50 double, p75 double, p95 double, max double"
+)
+
+
+def describe_columns(mart: DataFrame, columns: Sequence[str] = DESCRIBE_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, quartiles, p95 and max per (group, column).
 
-    One aggregate pass with conditional inputs.  The exact form interpolates
-    between order statistics and keeps one counter per distinct value; the
-    approximate form keeps a bounded sketch per group.
+    Quantiles interpolate between neighbouring values.  All figures come from one table of
+    counted values, which the mart is read once for.
     """
+    series = {f"{grp}:{col}": (grp, col) for grp, _ in _describe_groups() for col in columns}
+    values = mart.select(_rows(*[
+        F.struct(F.lit(f"{grp}:{col}").alias("series"), F.when(cond, F.col(col).cast("double")).alias("value"))
+        for grp, cond in _describe_groups() for col in columns
+    ]))
+    counts = OrderedCounts(values)
+    moments, quantiles = counts.moments(), counts.quantiles(QUANTILES)
+    out = []
+    for name, key in series.items():
+        m = moments.get(name)
+        out.append((*key, m.count, m.mean, m.std, m.min, *quantiles[name], m.max) if m else (*key, 0, *[None] * 8))
+    return mart.sparkSession.createDataFrame(out, DESCRIBE_SCHEMA)
+
+
+def describe_columns_approx(mart: DataFrame, columns: Sequence[str] = DESCRIBE_COLUMNS, accuracy: int = 10_000) -> DataFrame:
+    """The figures of ``describe_columns`` in one aggregate, with quantiles from a bounded sketch per group."""
     aggs, structs = [], []
     for gi, (grp, cond) in enumerate(_describe_groups()):
         for ci, col in enumerate(columns):
             v = F.when(F.coalesce(cond, F.lit(False)), F.col(col).cast("double"))
             p = f"g{gi}c{ci}"
-            qs = F.array(*[F.lit(q) for q in QUANTILES])
-            pct = F.percentile_approx(v, qs, accuracy) if approx else F.percentile(v, qs)
             aggs += [
                 F.count(v).alias(f"{p}_n"), F.avg(v).alias(f"{p}_mean"), F.stddev_samp(v).alias(f"{p}_std"),
-                F.min(v).alias(f"{p}_min"), pct.alias(f"{p}_q"), F.max(v).alias(f"{p}_max"),
+                F.min(v).alias(f"{p}_min"), F.max(v).alias(f"{p}_max"),
+                F.percentile_approx(v, F.array(*[F.lit(q) for q in QUANTILES]), accuracy).alias(f"{p}_q"),
             ]
             structs.append(
                 F.struct(
@@ -324,10 +341,10 @@ IMPUTE_BINARY = ("is_reviewer_burst_any", "is_early_review")
 
 
 def fit_medians(df: DataFrame, cols: Sequence[str] = IMPUTE_NUMERIC) -> dict[str, float | None]:
-    """Exact medians of non-NULL values.  The exact percentile keeps one counter
-    per distinct value; these columns have few distinct values per critic."""
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+    """Exact medians of non-NULL values; None for a column without any."""
+    values = df.select(_rows(*[F.struct(F.lit(c).alias("series"), F.col(c).cast("double").alias("value")) for c in cols]))
+    medians = OrderedCounts(values).quantiles([0.5])
+    return {c: medians[c][0] if c in medians else None for c in cols}
 
 
 def impute_features(df: DataFrame, medians: dict[str, float | None], binary: Sequence[str] = IMPUTE_BINARY) -> DataFrame:

@@ -38,7 +38,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.describe_columns(ReviewData(spark, data_dir).mart, approx=True)
+    return reports.describe_columns_approx(ReviewData(spark, data_dir).mart)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
