@@ -41,8 +41,8 @@ def ngrams_of(words: Column, ngram_min: int = 1, ngram_max: int = 2) -> Column:
 
 
 def with_terms(df: DataFrame, text_col: str, output: str = "terms", ngram_min: int = 1, ngram_max: int = 2) -> DataFrame:
-    """Add the text's terms and n-grams as an array column."""
-    words = df.withColumn("_words", F.regexp_extract_all(F.col(text_col), F.lit(TERM), 0))
+    """Add the text's terms and n-grams as an array column; a NULL text has none."""
+    words = df.withColumn("_words", F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(TERM), 0))
     return words.withColumn(output, ngrams_of(F.col("_words"), ngram_min, ngram_max)).drop("_words")
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from reviewguard.models import vectorise
+from reviewguard.models import embed, vectorise
 from reviewguard.operators import corpus
 from reviewguard.operators.ranks import OrderedCounts
 from reviewguard.operators.reports import fit_medians
@@ -84,3 +84,22 @@ def test_holdout_spreads_copies_of_one_row(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert sum(sizes) == 5000 and max(sizes) < 2000
     assert held == {1: 900, 0: 100}
+
+
+def test_embedding_new_texts_needs_no_shuffle(spark):
+    # Word bags made up for the test.
+    rng = np.random.RandomState(4)
+    words = "plot cast scene light sound tender hollow".split()
+    texts = [(i, " ".join(rng.choice(words, 6))) for i in range(80)] + [(80, ""), (81, None), (82, "unknown")]
+    docs = spark.createDataFrame(texts, "id long, text_cleaned string")
+    fitted = embed.fit_lsa(docs, "id", width=4)
+    out = fitted.transform(docs, "id")
+    assert out.columns == ["id", "text_cleaned", "embedding"]
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    got = {r.id: r.embedding for r in out.collect()}
+    assert len(got) == 83 and got[80] == got[81] == got[82] == [0.0] * 4
+    idf = dict(zip(fitted.vectoriser.terms, fitted.vectoriser.idf))
+    x = np.array([[t.split().count(w) * idf[w] for w in fitted.vectoriser.terms] for _, t in texts[:80]])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    _, _, directions = np.linalg.svd(x, full_matrices=False)
+    assert np.allclose([got[i] for i in range(80)], x @ embed.fix_signs(directions[:4].T), atol=1e-6)
