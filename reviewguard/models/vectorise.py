@@ -13,6 +13,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
@@ -122,6 +125,24 @@ class TextVectoriser:
         return cls([r.term for r in rows], [r.doc_freq for r in rows], rows[0].n_docs, rows[0].ngram_max, rows[0].ngram_min)
 
 
+def sublinear_weights(vec: TextVectoriser, counts_col: str) -> Column:
+    """Unit-length TF-IDF weights of sparse term counts, in which a count n weighs 1 + ln(n)."""
+    idf = np.array(vec.idf)
+
+    @F.arrow_udf("struct<indices: array<int>, values: array<double>>")
+    def weigh(counts: pa.Array) -> pa.Array:
+        indices, n = pc.struct_field(counts, "indices"), pc.struct_field(counts, "values")
+        lengths = np.asarray(pc.list_value_length(indices))
+        row, terms = np.repeat(np.arange(len(counts)), lengths), indices.flatten()
+        w = (1 + np.log(np.asarray(n.flatten()))) * idf[np.asarray(terms)]
+        norm = np.sqrt(np.bincount(row, w * w, len(counts)))
+        starts = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+        lists = [pa.ListArray.from_arrays(starts, x) for x in (terms, pa.array(w / norm[row]))]
+        return pa.StructArray.from_arrays(lists, ["indices", "values"])
+
+    return weigh(F.col(counts_col))
+
+
 def fit_vectoriser(
     docs: DataFrame, text_col: str = "text_cleaned", min_df: int = 2, max_terms: int = 10_000, ngram_max: int = 2, ngram_min: int = 1
 ) -> TextVectoriser:
@@ -131,7 +152,7 @@ def fit_vectoriser(
     return TextVectoriser([r.term for r in vocab], [r.doc_freq for r in vocab], n, ngram_max, ngram_min)
 
 
-def tfidf_long(docs: DataFrame, vec: TextVectoriser, key: str, text_col: str = "text_cleaned", sublinear: bool = False) -> DataFrame:
+def tfidf_long(docs: DataFrame, vec: TextVectoriser, key: str, text_col: str = "text_cleaned") -> DataFrame:
     """TF-IDF as (key, term, weight) rows, each document scaled to unit length.
 
     Built from grouped counts and a join to the bounded vocabulary, so no
@@ -148,8 +169,7 @@ def tfidf_long(docs: DataFrame, vec: TextVectoriser, key: str, text_col: str = "
         .groupBy(key, "term")
         .agg(F.count(F.lit(1)).alias("tf"))
     )
-    tf = (1 + F.log(F.col("tf"))) if sublinear else F.col("tf").cast("double")
-    raw = counts.join(F.broadcast(vocab), "term").select(key, "term", (tf * F.col("idf")).alias("w"))
+    raw = counts.join(F.broadcast(vocab), "term").select(key, "term", (F.col("tf").cast("double") * F.col("idf")).alias("w"))
     from pyspark.sql import Window
 
     # One document's terms per window partition: bounded by the document's length.

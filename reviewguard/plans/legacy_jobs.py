@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewguard.models import embed, linear
+from reviewguard.models.newton import minimise, squared
+from reviewguard.models.vectorise import fit_vectoriser, sublinear_weights
 from reviewguard.operators import corpus as cops
 from reviewguard.operators import model_reports as mr
 from reviewguard.operators.text import clean_variant, states_score
@@ -132,33 +134,15 @@ def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_score_weights(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     """Ridge on sublinear 1-3-gram TF-IDF of train-fold reviews; top and bottom terms."""
-    from pyspark.ml.linalg import SparseVector, VectorUDT
-    from pyspark.ml.regression import LinearRegression
-
-    from reviewguard.models.vectorise import fit_vectoriser, tfidf_long
-
     data = ReviewData(spark, data_dir)
     train = data.mart_cleaned.where(F.col("score_10").isNotNull() & (F.col("split") == "train"))
     vec = fit_vectoriser(train, min_df=10, max_terms=20_000, ngram_max=3)
-    size = len(vec.terms)
-    index = spark.createDataFrame(list(enumerate(vec.terms)), "idx int, term string")
-    entries = tfidf_long(train, vec, "review_id", sublinear=True).join(F.broadcast(index), "term")
-    per_doc = entries.groupBy("review_id").agg(F.sort_array(F.collect_list(F.struct("idx", "weight"))).alias("e"))
-
-    # Assembling an MLlib vector from index/value arrays has no built-in expression.
-    @F.udf(VectorUDT())
-    def to_vector(idx, w):
-        return SparseVector(size, idx, w)
-
-    feats = train.select("review_id", F.col("score_10").cast("double").alias("y")).join(per_doc, "review_id", "left").select(
-        # a review without any of the terms has an empty vector and still counts
-        to_vector(F.coalesce("e.idx", F.array().cast("array<int>")), F.coalesce("e.weight", F.array().cast("array<double>"))).alias("features"),
-        "y",
+    # A review without any of the terms has an empty row and still counts.
+    rows = vec.counts(train, "text_cleaned", "_counts").select(
+        sublinear_weights(vec, "_counts").alias("features"), F.col("score_10").cast("double").alias("y"), F.lit(1.0).alias("weight")
     )
-    sd = train.agg(F.stddev_samp("score_10")).first()[0] or 1.0
-    n = train.count()
-    model = LinearRegression(labelCol="y", regParam=sd / max(n, 1), elasticNetParam=0.0, standardization=False, solver="l-bfgs", maxIter=1000).fit(feats)
-    coef = spark.createDataFrame(list(zip(vec.terms, map(float, model.coefficients.toArray()))), "term string, coefficient double")
+    found = minimise(rows, max(1, len(vec.terms)), squared, penalty=1.0)
+    coef = spark.createDataFrame(list(zip(vec.terms, map(float, found))), "term string, coefficient double")
     from pyspark.sql import Window
 
     up = coef.orderBy(F.col("coefficient").desc(), "term").limit(k).withColumn("direction", F.lit("up"))

@@ -103,3 +103,17 @@ def test_embedding_new_texts_needs_no_shuffle(spark):
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     _, _, directions = np.linalg.svd(x, full_matrices=False)
     assert np.allclose([got[i] for i in range(80)], x @ embed.fix_signs(directions[:4].T), atol=1e-6)
+
+
+def test_sublinear_weights_match_python(spark):
+    texts = ["plot plot plot cast", "cast", "", None, "plot scene scene cast"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text_cleaned string")
+    vec = vectorise.fit_vectoriser(docs, min_df=1, ngram_max=1)
+    rows = vec.counts(docs).select("id", vectorise.sublinear_weights(vec, "counts").alias("x")).collect()
+    idf = dict(zip(vec.terms, vec.idf))
+    for r in rows:
+        n = Counter((texts[r.id] or "").split())
+        raw = {t: (1 + math.log(c)) * idf[t] for t, c in n.items()}
+        length = math.sqrt(sum(w * w for w in raw.values()))
+        got = {vec.terms[i]: w for i, w in zip(r.x.indices, r.x["values"])}
+        assert got.keys() == raw.keys() and all(math.isclose(w, raw[t] / length) for t, w in got.items())
