@@ -3,25 +3,23 @@
 The rows are written once, as blocks of sparse vectors in binary columns.  A pass over them
 adds up a gradient, or the curvature along one direction, inside each task; only sums of
 vocabulary width leave the executors.  The Newton steps are found by conjugate gradients,
-preconditioned with the curvature of a bounded sample of rows that the driver holds.
+scaled by each coefficient's own curvature over all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reviewguard.models.sums import LOTS, summed
-from reviewguard.sources.workspace import run_dir
+from reviewguard.sources.workspace import stored
 
-BLOCK_ROWS = 256
-SAMPLE_VALUES = 500_000
+BLOCK_ROWS = 2048
 
 _COLUMNS = {"lengths": np.int32, "indices": np.int32, "values": np.float64, "labels": np.float64, "weights": np.float64}
 
@@ -95,14 +93,8 @@ def minimise(rows: DataFrame, width: int, loss: Loss, penalty: float, tolerance:
     over ``rows``: features (sparse vectors), label and weight.  Steps go on until the gradient is
     ``tolerance`` times as long as at the start.
     """
-    spark, size = rows.sparkSession, width + 1
-    path = run_dir(spark, "feature_rows")
-    _packed(rows).write.parquet(path)
-    blocks = spark.read.parquet(path)
-    n, values = blocks.agg(F.sum(F.length("labels")) / 8, F.sum(F.length("values")) / 8).first()
-    some = blocks.sample(min(1.0, SAMPLE_VALUES / max(values or 0, 1)), seed=7).limit(SAMPLE_VALUES // BLOCK_ROWS)
-    sample = list(_blocks(some.toArrow().to_batches()))
-    share = (n or 0) / max(1, sum(len(part.labels) for part in sample))
+    size = width + 1
+    blocks = stored(_packed(rows), "feature_rows")
     ridge = np.append(np.full(width, penalty), 0.0)
 
     def slope(at: np.ndarray) -> tuple[float, np.ndarray]:
@@ -119,6 +111,13 @@ def minimise(rows: DataFrame, width: int, loss: Loss, penalty: float, tolerance:
 
         return _added(blocks, size, of) + ridge * along
 
+    def own_curvature(at: np.ndarray) -> np.ndarray:
+        def of(part: Rows) -> np.ndarray:
+            factors = part.weights * loss(part.times(at), part.labels)[2]
+            return replace(part, values=part.values**2).combined(factors, size)
+
+        return _added(blocks, size, of) + ridge
+
     at = np.zeros(size)
     value, gradient = slope(at)
     goal = tolerance * np.linalg.norm(gradient)
@@ -126,17 +125,10 @@ def minimise(rows: DataFrame, width: int, loss: Loss, penalty: float, tolerance:
         length = np.linalg.norm(gradient)
         if length <= goal:
             break
-        curvature = [part.weights * loss(part.times(at), part.labels)[2] * share for part in sample]
-
-        def roughly(along: np.ndarray) -> np.ndarray:
-            return sum((p.combined(c * p.times(along), size) for p, c in zip(sample, curvature)), ridge * along)
-
-        diagonal = sum((np.append(np.bincount(p.indices, p.values**2 * c[p.row], size)[:-1], c.sum()) for p, c in zip(sample, curvature)), ridge)
-        scale = lambda x: x / np.maximum(diagonal, 1e-12)
+        diagonal = np.maximum(own_curvature(at), 1e-12)
         # The curvature of squared errors is the same everywhere, so one step can go all the way.
         closeness = goal / length / 2 if loss is squared else max(0.1, goal / length / 2)
-        near = lambda x: conjugate_gradients(roughly, x, scale, 0.1, 20)
-        step = conjugate_gradients(lambda x: curve(at, x), -gradient, near, closeness, 100)
+        step = conjugate_gradients(lambda x: curve(at, x), -gradient, lambda x: x / diagonal, closeness, 1000)
         size_of_step = 1.0
         while True:
             new_value, new_gradient = slope(at + size_of_step * step)
@@ -148,7 +140,7 @@ def minimise(rows: DataFrame, width: int, loss: Loss, penalty: float, tolerance:
 
 
 def conjugate_gradients(matrix: Callable, right: np.ndarray, near: Callable, tolerance: float, most: int) -> np.ndarray:
-    """Solves ``matrix(x) = right``; ``near`` roughly inverts the matrix and may vary from call to call."""
+    """Solves ``matrix(x) = right``; ``near`` roughly inverts the matrix."""
     x, rest = np.zeros_like(right), right.copy()
     z = near(rest)
     along, scale = z, rest @ z
