@@ -17,6 +17,7 @@ from reviewguard.operators.text import clean_variant, states_score
 from reviewguard.plans import model_jobs
 from reviewguard.plans.context import ReviewData
 from reviewguard.sources import sinks
+from reviewguard.sources.workspace import stored
 
 log = logging.getLogger("reviewguard")
 
@@ -27,14 +28,15 @@ def conform_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deduped(data: ReviewData) -> tuple[DataFrame, DataFrame, DataFrame]:
-    ext = cops.external_labelled(data.tables["labelled_reviews"], data.lexicon.contractions)
-    partner = cops.conform_review_feed(data.tables["partner_reviews"], data.lexicon.contractions)
+    ext = stored(cops.external_labelled(data.tables["labelled_reviews"], data.lexicon.contractions), "external_texts")
+    partner = stored(cops.conform_review_feed(data.tables["partner_reviews"], data.lexicon.contractions), "partner_texts")
     return ext, partner, cops.dedupe_corpus(ext, partner)
 
 
 def dedupe_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated external + partner corpus; logs how many rows were repeats."""
     ext, partner, out = _deduped(ReviewData(spark, data_dir))
+    out = stored(out, "deduplicated_texts")
     removed = ext.count() + partner.count() - out.count()
     log.info("dedupe_corpus removed %d repeated rows", removed)
     return out
@@ -95,7 +97,7 @@ def fit_language_models(spark: SparkSession, data_dir: str, lang: str = "pl") ->
 
 def lsa_embed(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ReviewData(spark, data_dir)
-    rows = data.scored_rows.select("review_id", "text_cleaned")
+    rows = stored(data.scored_rows.select("review_id", "text_cleaned"), "texts")
     emb = embed.fit_lsa(rows, "review_id")
     emb.save(spark, model_jobs.model_dir(spark, data_dir, "lsa"))
     return emb.transform(rows, "review_id").select("review_id", "embedding")
@@ -117,7 +119,8 @@ def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     no_digits = F.trim(F.regexp_replace(with_digits, r"\p{Nd}+", " "))
     no_digits = F.trim(F.regexp_replace(no_digits, " +", " "))
     rows = base.select("review_id", "split", "score_10", states_score(F.col("review_text")).alias("stating"),
-                       with_digits.alias("with_digits"), no_digits.alias("no_digits")).where(F.col("no_digits") != "").persist()
+                       with_digits.alias("with_digits"), no_digits.alias("no_digits")).where(F.col("no_digits") != "")
+    rows = stored(rows, "texts_by_digits")
     out = []
     for variant in ("with_digits", "no_digits"):
         model = linear.fit_ridge(rows.where(F.col("split") == "train"), "score_10", text_col=variant)
@@ -128,7 +131,6 @@ def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
             if subset == "stating" and (rep["n"] or 0) < 10:
                 continue
             out.append((variant, subset, int(rep["n"]), rep["mae"], rep["r2"]))
-    rows.unpersist()
     return spark.createDataFrame(out, "variant string, subset string, n bigint, mae double, r2 double")
 
 
@@ -136,6 +138,7 @@ def ngram_score_weights(spark: SparkSession, data_dir: str, k: int = 30) -> Data
     """Ridge on sublinear 1-3-gram TF-IDF of train-fold reviews; top and bottom terms."""
     data = ReviewData(spark, data_dir)
     train = data.mart_cleaned.where(F.col("score_10").isNotNull() & (F.col("split") == "train"))
+    train = stored(train.select("text_cleaned", "score_10"), "scored_texts")
     vec = fit_vectoriser(train, min_df=10, max_terms=20_000, ngram_max=3)
     # A review without any of the terms has an empty row and still counts.
     rows = vec.counts(train, "text_cleaned", "_counts").select(
