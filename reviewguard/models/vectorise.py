@@ -20,6 +20,7 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normali
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TERM = r"[\p{L}\p{N}_]{2,}"
 
@@ -36,8 +37,8 @@ def ngrams_of(words: Column, ngram_min: int = 1, ngram_max: int = 2) -> Column:
             parts.append(words)
             continue
         grams = F.transform(
-            F.sequence(F.lit(1), F.size(words) - (n - 1)),
-            lambda i: F.array_join(F.slice(words, i, n), " "),
+            F.slice(words, 1, F.size(words) - (n - 1)),
+            lambda word, i: F.concat_ws(" ", word, *[F.get(words, i + k) for k in range(1, n)]),
         )
         parts.append(F.when(F.size(words) >= n, grams).otherwise(F.array().cast("array<string>")))
     return parts[0] if len(parts) == 1 else F.concat(*parts)
@@ -155,23 +156,17 @@ def fit_vectoriser(
 def tfidf_long(docs: DataFrame, vec: TextVectoriser, key: str, text_col: str = "text_cleaned") -> DataFrame:
     """TF-IDF as (key, term, weight) rows, each document scaled to unit length.
 
-    Built from grouped counts and a join to the bounded vocabulary, so no
-    vocabulary-wide vector is ever materialised per row.
+    A document's sparse vector is built where its text is and unfolded there, so no row is shuffled.
     """
-    spark = docs.sparkSession
-    vocab = spark.createDataFrame(
-        [(t, float(w)) for t, w in zip(vec.terms, vec.idf)], "term string, idf double"
-    )
-    counts = (
-        vec.with_terms(docs.select(key, text_col), text_col)
-        .select(key, F.explode_outer("terms").alias("term"))
-        .where(F.col("term").isNotNull())
-        .groupBy(key, "term")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    raw = counts.join(F.broadcast(vocab), "term").select(key, "term", (F.col("tf").cast("double") * F.col("idf")).alias("w"))
-    from pyspark.sql import Window
 
-    # One document's terms per window partition: bounded by the document's length.
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
-    return raw.select(key, "term", (F.col("w") / norm).alias("weight"))
+    def unpack(batches):
+        for batch in batches:
+            indices, values = (pc.struct_field(batch.column(1), name) for name in ("indices", "values"))
+            row = pc.list_parent_indices(indices)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), indices.flatten(), values.flatten()], [key, "idx", "weight"])
+
+    vectors = vec.tfidf(docs.select(key, text_col), text_col, "_x").select(key, "_x")
+    fields = [T.StructField("idx", T.IntegerType()), T.StructField("weight", T.DoubleType())]
+    vocab = docs.sparkSession.createDataFrame(list(enumerate(vec.terms)), "idx int, term string")
+    long = vectors.mapInArrow(unpack, T.StructType([docs.schema[key], *fields]))
+    return long.join(F.broadcast(vocab), "idx").select(key, "term", "weight")

@@ -7,10 +7,12 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from reviewguard.functions.text import replace_whole_words
 from reviewguard.models import embed, vectorise
 from reviewguard.operators import corpus
 from reviewguard.operators.ranks import OrderedCounts
 from reviewguard.operators.reports import fit_medians
+from reviewguard.sources.workspace import stored
 
 SHARES = (0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0)
 
@@ -117,3 +119,38 @@ def test_sublinear_weights_match_python(spark):
         length = math.sqrt(sum(w * w for w in raw.values()))
         got = {vec.terms[i]: w for i, w in zip(r.x.indices, r.x["values"])}
         assert got.keys() == raw.keys() and all(math.isclose(w, raw[t] / length) for t, w in got.items())
+
+
+def test_tfidf_rows_are_built_without_a_shuffle(spark):
+    texts = ["plot plot cast", "cast scene", "", None, "plot scene scene cast"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text_cleaned string")
+    vec = vectorise.fit_vectoriser(docs, min_df=1, ngram_max=1)
+    long = vectorise.tfidf_long(docs, vec, "id")
+    assert "Exchange hashpartitioning" not in long._jdf.queryExecution().executedPlan().toString()
+    idf, want = dict(zip(vec.terms, vec.idf)), {}
+    for i, text in enumerate(texts):
+        raw = {t: c * idf[t] for t, c in Counter((text or "").split()).items()}
+        want |= {(i, t): w / math.hypot(*raw.values()) for t, w in raw.items()}
+    got = {(r.id, r.term): r.weight for r in long.collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k]) for k in want)
+
+
+def test_products_with_the_gram_matrix_match_numpy(spark):
+    rng = np.random.RandomState(8)
+    dense = (rng.rand(70, 30) < 0.1) * rng.rand(70, 30)
+    dense[[0, 33, 69]] = 0
+    rows = [([int(j) for j in np.flatnonzero(x)], [float(v) for v in x[x != 0]]) for x in dense]
+    q = rng.standard_normal((30, 4))
+    assert np.allclose(embed._gram_times(spark.createDataFrame(rows, "idx array<int>, w array<double>"), q), dense.T @ dense @ q)
+
+
+def test_stored_rows_are_computed_once(spark):
+    rows = stored(spark.range(20).select("id", F.rand().alias("draw")), "draws")
+    assert "Range" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(rows.collect()) == sorted(rows.collect()) and rows.count() == 20
+
+
+def test_whole_words_are_replaced_and_parts_of_words_stay(spark):
+    text = "Isn't it? misn't isn't, isn'ts ÉISN'T isn't"
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(replace_whole_words(F.col("t"), {"isn't": "is not"})).first()[0] == "is not it? misn't is not, isn'ts ÉISN'T is not"
