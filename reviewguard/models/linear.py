@@ -1,8 +1,7 @@
 """Linear text models: class-balanced logistic regression and ridge regression.
 
-Both are MLlib models on sparse vectors.  The logistic regression is fitted by MLlib, whose
-``regParam`` is ``1 / (C * sum of weights)`` for unstandardised features; the ridge
-regression by Newton's method, which reads the rows far less often.
+Both are MLlib models on sparse vectors, fitted by a quasi-Newton method that reads the
+rows far less often than MLlib's own.
 """
 
 from __future__ import annotations
@@ -12,14 +11,14 @@ import uuid
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.common import _py2java
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewguard.models.newton import minimise, squared
+from reviewguard.models.newton import logistic, minimise, squared
 from reviewguard.models.vectorise import TextVectoriser, fit_vectoriser
 
 
@@ -83,7 +82,8 @@ def fit_sentiment(
     vec = fit_vectoriser(train, text_col, min_df=min_df, max_terms=max_terms, ngram_max=ngram_max)
     counts = class_counts(train, label)
     weights = balanced_weight_map(counts) if balanced else {k: 1.0 for k in counts}
-    total_weight = sum(weights[k] * n for k, n in counts.items())
+    if not counts:
+        raise ValueError("there are no labelled texts to fit to")
     kind = "tfidf" if tfidf else "counts"
     feats = getattr(vec, kind)(train, text_col, "_features")
     data = feats.select(
@@ -91,11 +91,8 @@ def fit_sentiment(
         F.when(F.col(label) == 1, 1.0).otherwise(0.0).alias("_y"),
         weight_column(weights, label).alias("_w"),
     )
-    lr = LogisticRegression(
-        featuresCol=kind, labelCol="_y", weightCol="_w", regParam=1.0 / (c * total_weight),
-        elasticNetParam=0.0, standardization=False, maxIter=max_iter, tol=1e-8, fitIntercept=True,
-    )
-    return SentimentModel(vec, lr.fit(data))
+    found = minimise(data, max(1, len(vec.terms)), logistic, 1 / c, tolerance=1e-5, most_steps=max_iter)
+    return SentimentModel(vec, _mllib_model(train.sparkSession, LogisticRegressionModel, found).setFeaturesCol(kind))
 
 
 @dataclass
@@ -137,11 +134,11 @@ def fit_ridge(
         "_features", F.col(target).cast("double").alias("_y"), F.lit(1.0).alias("_w")
     )
     found = minimise(feats, max(1, len(vec.terms)), squared, alpha, most_steps=max_iter)
-    return ScoreModel(vec, linear_model(train.sparkSession, found))
+    return ScoreModel(vec, _mllib_model(train.sparkSession, LinearRegressionModel, found))
 
 
-def linear_model(spark: SparkSession, found: np.ndarray) -> LinearRegressionModel:
-    """A model of given coefficients, the last being the intercept."""
+def _mllib_model(spark: SparkSession, kind: type, found: np.ndarray):
+    """An MLlib model of given coefficients, the last being the intercept."""
     weights = _py2java(spark.sparkContext, Vectors.dense(found[:-1]))
-    name = "org.apache.spark.ml.regression.LinearRegressionModel"
-    return LinearRegressionModel(LinearRegressionModel._new_java_obj(name, f"ridge_{uuid.uuid4().hex[:12]}", weights, float(found[-1])))
+    name = f"org.apache.spark.ml.{kind.__module__.rsplit('.', 1)[-1]}.{kind.__name__}"
+    return kind(kind._new_java_obj(name, f"text_{uuid.uuid4().hex[:12]}", weights, float(found[-1])))

@@ -170,3 +170,29 @@ def test_words_fall_on_fixed_positions(spark):
     want[place("plot")] += 2
     want[place("cast")] += 1
     assert row[0].v == want.tolist() and not any(row[1].v)
+
+
+def test_classifier_reaches_the_minimum_in_few_passes(spark):
+    # Texts made up for the test: words in random order, a few of them leaning to one label.
+    rng = np.random.RandomState(5)
+    words = [f"word{i:02}" for i in range(40)]
+    rows = []
+    for _ in range(3000):
+        picked = rng.choice(40, 20)
+        rows.append((" ".join(words[i] for i in picked), 1 if (picked < 8).sum() + rng.standard_normal() > 4 else -1))
+    df = spark.createDataFrame(rows, "text_cleaned string, label int").repartition(4).cache()
+    spark.sparkContext.setJobGroup("fit", "fit of a classifier")
+    fitted = linear.fit_sentiment(df)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit"))
+    spark.sparkContext.setJobGroup("other", "")
+    x, label = zip(*((r.counts.toArray(), r.label) for r in fitted.vectoriser.counts(df).collect()))
+    x, label = np.array(x), np.array(label)
+    weight = len(label) / 2 / np.where(label > 0, (label > 0).sum(), (label < 0).sum())
+    at, found = np.zeros(x.shape[1] + 1), np.append(fitted.model.coefficients.toArray(), fitted.model.intercept)
+    x, ridge = np.column_stack([x, np.ones(len(x))]), np.append(np.ones(x.shape[1]), 0)
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-x @ at))
+        curvature = (x.T * (weight * chance * (1 - chance))) @ x + np.diag(ridge)
+        at -= np.linalg.solve(curvature, x.T @ (weight * (chance - (label > 0))) + ridge * at)
+    assert np.abs(found - at).max() < 0.002 * np.abs(at).max()
+    assert jobs < 60
