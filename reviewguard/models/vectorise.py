@@ -3,72 +3,110 @@
 Terms are runs of two or more letters, digits or underscores; n-grams join
 consecutive terms with one space.  The vocabulary is a grouped count capped to
 the most frequent terms (ties broken by term), so its size is bounded by the
-cap and it is safe to hold on the driver.  Vectors are built by
-``CountVectorizerModel`` from that fixed vocabulary, scaled by our own IDF
-(``ln((1 + n) / (1 + df)) + 1``) and L2-normalised, all on the JVM.
+cap and it is safe to hold on the driver.  Terms are counted and vectors built
+from Arrow batches, in which each distinct word is looked up once.  Vectors are
+scaled by IDF (``ln((1 + n) / (1 + df)) + 1``) and L2-normalised.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TERM = r"[\p{L}\p{N}_]{2,}"
+from reviewguard.functions.text import pieces
 
+TERM = re.compile(r"\w{2,}")
 
-def ngrams_of(words: Column, ngram_min: int = 1, ngram_max: int = 2) -> Column:
-    """All n-grams (ngram_min..ngram_max) of a word-array column, in order.
 
-    ``words`` should be a column reference: it is used inside lambdas, where
-    Spark does not share common subexpressions.
-    """
-    parts = []
-    for n in range(ngram_min, ngram_max + 1):
-        if n == 1:
-            parts.append(words)
-            continue
-        grams = F.transform(
-            F.slice(words, 1, F.size(words) - (n - 1)),
-            lambda word, i: F.concat_ws(" ", word, *[F.get(words, i + k) for k in range(1, n)]),
-        )
-        parts.append(F.when(F.size(words) >= n, grams).otherwise(F.array().cast("array<string>")))
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The words of a batch of texts, in order: each one's row and number, and the distinct words."""
+    row, piece, distinct = pieces(texts)
+    found = [TERM.findall(text) for text in distinct]
+    number: dict[str, int] = {}
+    words = np.array([number.setdefault(word, len(number)) for own in found for word in own], np.int64)
+    n = np.array([len(own) for own in found], np.int64)
+    lengths, first = n[piece], (np.cumsum(n) - n)[piece]
+    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.repeat(row, lengths), words[np.repeat(first, lengths) + within], list(number)
 
 
 def with_terms(df: DataFrame, text_col: str, output: str = "terms", ngram_min: int = 1, ngram_max: int = 2) -> DataFrame:
     """Add the text's terms and n-grams as an array column; a NULL text has none."""
-    words = df.withColumn("_words", F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(TERM), 0))
-    return words.withColumn(output, ngrams_of(F.col("_words"), ngram_min, ngram_max)).drop("_words")
+
+    @F.arrow_udf("array<string>")
+    def terms(texts: pa.Array) -> pa.Array:
+        row, word, distinct = words_of(texts)
+        words = pa.array(distinct, pa.string()).take(pa.array(word))
+        rows, grams = [], []
+        for n in range(ngram_min, ngram_max + 1):
+            last = max(0, len(row) - n + 1)
+            together = np.flatnonzero(row[:last] == row[n - 1 :])
+            rows.append(row[together])
+            grams.append(pc.binary_join_element_wise(*[words.take(pa.array(together + i)) for i in range(n)], " "))
+        rows = np.concatenate(rows)
+        ends = np.cumsum(np.bincount(rows, minlength=len(texts)))
+        in_order = pa.concat_arrays(grams).take(pa.array(np.argsort(rows, kind="stable")))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), in_order)
+
+    return df.withColumn(output, terms(F.col(text_col)))
+
+
+def _counted(row: np.ndarray, term: np.ndarray, distinct: pa.Array) -> pa.RecordBatch:
+    """How many rows hold each distinct term, and how often it occurs in them."""
+    n = len(distinct)
+    in_doc = np.asarray(pc.unique(pa.array(row * n + term))) % max(n, 1)
+    return pa.RecordBatch.from_arrays([distinct, *(pa.array(np.bincount(x, minlength=n)) for x in (in_doc, term))], ["term", "doc_freq", "term_freq"])
+
+
+def _frequencies(df: DataFrame, count) -> DataFrame:
+    """Adds up what ``count`` finds in each batch, so that only its distinct terms are shuffled."""
+    counted = df.mapInArrow(count, "term string, doc_freq bigint, term_freq bigint").where(F.col("term").isNotNull())
+    return counted.groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"), F.sum("term_freq").alias("term_freq"))
 
 
 def term_frequencies(docs: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """(term, doc_freq, term_freq) over documents with a terms array column.
+    """(term, doc_freq, term_freq) over documents with a terms array column."""
 
-    In a document's sorted terms, the first of each run of equal ones stands for the document,
-    so both counts are sums by term that are combined before the shuffle.
-    """
-    terms = docs.select(F.sort_array(terms_col).alias("_sorted"))
-    first = F.transform(
-        "_sorted",
-        lambda t, i: F.struct(t.alias("term"), F.when(t == F.get("_sorted", i - 1), 0).otherwise(1).alias("first")),
-    )
-    # inline_outer: a plain inline makes the optimiser infer a size() filter
-    # and push it below the projection, re-evaluating the whole term expression.
-    return (
-        terms.select(F.inline_outer(first))
-        .where(F.col("term").isNotNull())
-        .groupBy("term")
-        .agg(F.sum("first").cast("bigint").alias("doc_freq"), F.count(F.lit(1)).cast("bigint").alias("term_freq"))
-    )
+    def count(batches):
+        for batch in batches:
+            terms = batch.column(0)
+            coded = terms.flatten().dictionary_encode("encode")
+            yield _counted(np.asarray(pc.list_parent_indices(terms)), np.asarray(coded.indices), coded.dictionary)
+
+    return _frequencies(docs.select(terms_col), count)
+
+
+def text_frequencies(docs: DataFrame, text_col: str, ngram_min: int = 1, ngram_max: int = 2) -> DataFrame:
+    """As ``term_frequencies`` of the texts' terms, which are spelled out once a batch."""
+
+    def count(batches):
+        for batch in batches:
+            row, word, distinct = words_of(batch.column(0))
+            words = pa.array(distinct, pa.string()).take(pa.array(word))
+            at, gram = np.arange(len(row)), np.zeros(len(row), np.int64)
+            for n in range(ngram_max):
+                inside = at + n < len(row)
+                at, gram = at[inside], gram[inside]
+                together = row[at + n] == row[at]
+                at, gram = at[together], gram[together]
+                coded = pa.array(gram * len(distinct) + word[at + n]).dictionary_encode()
+                gram = np.asarray(coded.indices).astype(np.int64)
+                if n + 1 >= ngram_min:
+                    example = np.zeros(len(coded.dictionary), np.int64)
+                    example[gram] = at
+                    yield _counted(row[at], gram, pc.binary_join_element_wise(*[words.take(pa.array(example + i)) for i in range(n + 1)], " "))
+
+    return _frequencies(docs.select(text_col), count)
 
 
 def capped_vocabulary(freqs: DataFrame, min_df: int, max_terms: int) -> DataFrame:
@@ -80,6 +118,43 @@ def capped_vocabulary(freqs: DataFrame, min_df: int, max_terms: int) -> DataFram
     )
 
 
+class TermFinder:
+    """Finds the terms of a vocabulary in texts, longer terms by way of their first words."""
+
+    def __init__(self, terms: list[str]):
+        split = [tuple(term.split(" ")) for term in terms]
+        self.words = {word: i for i, word in enumerate(dict.fromkeys(word for own in split for word in own))}
+        number = {own: i for i, own in enumerate(split)}
+        before = {(): 0}
+        #: For terms of 1, 2, ... words: sorted keys of their beginnings, and the term that each one is, or -1.
+        self.levels = []
+        for n in range(1, max(map(len, split), default=0) + 1):
+            starts = {own[:n] for own in split if len(own) >= n}
+            keyed = sorted((before[own[:-1]] * len(self.words) + self.words[own[-1]], own) for own in starts)
+            before = {own: i for i, (_, own) in enumerate(keyed)}
+            self.levels.append((np.array([key for key, _ in keyed]), np.array([number.get(own, -1) for _, own in keyed])))
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The row and number of every term that occurs, repeats included."""
+        row, word, distinct = words_of(texts)
+        word = np.array([self.words.get(text, -1) for text in distinct], np.int64)[word]
+        at, start = np.arange(len(row)), np.zeros(len(row), np.int64)
+        rows, terms = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for n, (keys, term) in enumerate(self.levels):
+            inside = at + n < len(row)
+            at, start = at[inside], start[inside]
+            going_on = (row[at + n] == row[at]) & (word[at + n] >= 0)
+            at, start = at[going_on], start[going_on]
+            key = start * len(self.words) + word[at + n]
+            start = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            known = keys[start] == key
+            at, start = at[known], start[known]
+            whole = term[start] >= 0
+            rows.append(row[at[whole]])
+            terms.append(term[start[whole]])
+        return np.concatenate(rows), np.concatenate(terms)
+
+
 @dataclass
 class TextVectoriser:
     """A fitted vocabulary with document frequencies over ``n_docs`` documents."""
@@ -94,18 +169,35 @@ class TextVectoriser:
     def idf(self) -> list[float]:
         return [math.log((1 + self.n_docs) / (1 + d)) + 1 for d in self.doc_freq]
 
-    def with_terms(self, df: DataFrame, text_col: str = "text_cleaned") -> DataFrame:
-        return with_terms(df, text_col, "terms", self.ngram_min, self.ngram_max)
+    @cached_property
+    def _finder(self) -> TermFinder:
+        return TermFinder(self.terms)
+
+    def _vectors(self, text: Column, idf: np.ndarray | None = None) -> Column:
+        """Sparse vectors of term counts, or of unit-length TF-IDF weights if ``idf`` is given."""
+        finder, width = self._finder, max(1, len(self.terms))
+
+        @F.arrow_udf(VectorUDT())
+        def vectors(texts: pa.Array) -> pa.Array:
+            row, term = finder.find(texts)
+            found, values = np.unique(row * width + term, return_counts=True)
+            row, term = found // width, found % width
+            values = values.astype(float)
+            if idf is not None:
+                values *= idf[term]
+                values /= np.sqrt(np.bincount(row, values * values, len(texts)))[row]
+            starts = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=len(texts)))), pa.int32())
+            lists = [pa.ListArray.from_arrays(starts, pa.array(x)) for x in (term.astype(np.int32), values)]
+            kind, size = (pa.array(np.full(len(texts), x, t)) for x, t in ((0, np.int8), (width, np.int32)))
+            return pa.StructArray.from_arrays([kind, size, *lists], ["type", "size", "indices", "values"])
+
+        return vectors(text)
 
     def counts(self, df: DataFrame, text_col: str = "text_cleaned", output: str = "counts") -> DataFrame:
-        cv = CountVectorizerModel.from_vocabulary(self.terms or ["\u0000"], inputCol="terms", outputCol=output)
-        return cv.transform(self.with_terms(df, text_col)).drop("terms")
+        return df.withColumn(output, self._vectors(F.col(text_col)))
 
     def tfidf(self, df: DataFrame, text_col: str = "text_cleaned", output: str = "tfidf") -> DataFrame:
-        counted = self.counts(df, text_col, "_counts")
-        idf = Vectors.dense(self.idf or [0.0])
-        weighted = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted").transform(counted)
-        return Normalizer(p=2.0, inputCol="_weighted", outputCol=output).transform(weighted).drop("_counts", "_weighted")
+        return df.withColumn(output, self._vectors(F.col(text_col), np.array(self.idf)))
 
     def to_frame(self, spark) -> DataFrame:
         rows = [(i, t, int(d)) for i, (t, d) in enumerate(zip(self.terms, self.doc_freq))]
@@ -147,8 +239,7 @@ def sublinear_weights(vec: TextVectoriser, counts_col: str) -> Column:
 def fit_vectoriser(
     docs: DataFrame, text_col: str = "text_cleaned", min_df: int = 2, max_terms: int = 10_000, ngram_max: int = 2, ngram_min: int = 1
 ) -> TextVectoriser:
-    terms = with_terms(docs.select(text_col), text_col, "terms", ngram_min, ngram_max).select("terms")
-    vocab = capped_vocabulary(term_frequencies(terms), min_df, max_terms).collect()
+    vocab = capped_vocabulary(text_frequencies(docs, text_col, ngram_min, ngram_max), min_df, max_terms).collect()
     n = docs.count()
     return TextVectoriser([r.term for r in vocab], [r.doc_freq for r in vocab], n, ngram_max, ngram_min)
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from reviewguard.functions.text import replace_whole_words
+from reviewguard.functions.text import clean_text, replace_whole_words
 from reviewguard.models import embed, vectorise
 from reviewguard.operators import corpus
 from reviewguard.operators.ranks import OrderedCounts
@@ -154,3 +154,24 @@ def test_whole_words_are_replaced_and_parts_of_words_stay(spark):
     text = "Isn't it? misn't isn't, isn'ts ÉISN'T isn't"
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(replace_whole_words(F.col("t"), {"isn't": "is not"})).first()[0] == "is not it? misn't is not, isn'ts ÉISN'T is not"
+
+
+def test_texts_are_cleaned_without_a_pass_for_each_contraction(spark):
+    # Texts made up for the test.
+    texts = ["It's <i>a</i>\u00a0plot,  isn't\tit?", "<b\nx>", " ", None, "\u039f\u03a3 www.x.example/it's 3rd IT\u2019S", "So so."]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string").coalesce(1)
+    for more in ({}, {"so so": "fair"}):
+        cleaned = df.select("id", clean_text(F.col("t"), {"it's": "it is", "isn't": "is not", "it\u2019s": "it is"} | more).alias("c"))
+        assert "regexp_replace" not in cleaned._jdf.queryExecution().executedPlan().toString()
+        assert [r.c for r in cleaned.orderBy("id").collect()] == ["it is a plot is not it", "", "", "", "\u03bf\u03c2 rd it is", "fair" if more else "so so"]
+
+
+def test_texts_are_counted_like_their_terms(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["aa", "bb", "c", "dd\u2014ee", "", "ff"]) for _ in range(rng.randrange(9))) for _ in range(150)] + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").repartition(3)
+    found = {tuple(r) for r in vectorise.text_frequencies(df, "t", 1, 3).collect()}
+    assert found == {tuple(r) for r in vectorise.term_frequencies(vectorise.with_terms(df, "t", "terms", 1, 3)).collect()}
+    vec = vectorise.TextVectoriser(["aa", "dd ee", "aa bb ff", "bb", "zz aa"], [1] * 5, 9, 3)
+    for r in vec.counts(vectorise.with_terms(df, "t", "terms", 1, 3), "t").collect():
+        assert r.counts.toArray().tolist() == [r.terms.count(t) for t in vec.terms]
