@@ -27,6 +27,8 @@ BANDS = 32  # the estimate is added up in this many bands of terms
 KEPT_STEPS = 30  # steps that correct the estimate
 
 _COLUMNS = {"lengths": np.int32, "indices": np.int32, "values": np.float64, "labels": np.float64, "weights": np.float64}
+#: Most of a pass is reading, so a block keeps these in the first type that holds them exactly; their size tells which.
+_NARROW = {"indices": (np.uint8, np.uint16, np.int32), "values": (np.uint8, np.float64)}
 
 
 @dataclass
@@ -74,6 +76,19 @@ def logistic(margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.logaddexp(0, margin) - label * margin, chance - label, chance * (1 - chance)
 
 
+def _bytes(name: str, numbers: pa.Array) -> bytes:
+    whole = np.asarray(numbers).astype(_COLUMNS[name])
+    with np.errstate(invalid="ignore"):
+        narrow = (whole.astype(kind) for kind in _NARROW.get(name, ()))
+        return next((x for x in narrow if np.array_equal(x, whole)), whole).tobytes()
+
+
+def _numbers(name: str, data: bytes, entries: int) -> np.ndarray:
+    kinds = _NARROW.get(name, (_COLUMNS[name],))
+    kind = next((kind for kind in kinds if entries * np.dtype(kind).itemsize == len(data)), _COLUMNS[name])
+    return np.frombuffer(data, kind)
+
+
 def _packed(rows: DataFrame) -> DataFrame:
     """``rows`` (features, label, weight) in blocks."""
 
@@ -83,7 +98,7 @@ def _packed(rows: DataFrame) -> DataFrame:
                 vectors, labels, weights = batch.slice(start, BLOCK_ROWS).columns
                 indices, values = (pc.struct_field(vectors, name) for name in ("indices", "values"))
                 arrays = (pc.list_value_length(indices), indices.flatten(), values.flatten(), labels, weights)
-                data = [np.asarray(x).astype(kind).tobytes() for x, kind in zip(arrays, _COLUMNS.values())]
+                data = list(map(_bytes, _COLUMNS, arrays))
                 yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in data], list(_COLUMNS))
 
     return rows.mapInArrow(pack, ", ".join(f"{name} binary" for name in _COLUMNS))
@@ -92,7 +107,9 @@ def _packed(rows: DataFrame) -> DataFrame:
 def _blocks(batches):
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
-            yield Rows.of(*(np.frombuffer(x, kind) for x, kind in zip(row, _COLUMNS.values())))
+            entries = np.frombuffer(row[0], np.int32).sum()
+            lengths, indices, values, labels, weights = (_numbers(name, x, entries) for name, x in zip(_COLUMNS, row))
+            yield Rows.of(lengths, indices, values.astype(float), labels, weights)
 
 
 def _added(blocks: DataFrame, size: int, of: Callable[[Rows], np.ndarray]) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reviewguard.functions.text import clean_text, replace_whole_words
-from reviewguard.models import embed, vectorise
+from reviewguard.models import embed, newton, vectorise
 from reviewguard.operators import corpus
 from reviewguard.operators.ranks import OrderedCounts
 from reviewguard.operators.reports import fit_medians
@@ -175,3 +175,9 @@ def test_texts_are_counted_like_their_terms(spark):
     vec = vectorise.TextVectoriser(["aa", "dd ee", "aa bb ff", "bb", "zz aa"], [1] * 5, 9, 3)
     for r in vec.counts(vectorise.with_terms(df, "t", "terms", 1, 3), "t").collect():
         assert r.counts.toArray().tolist() == [r.terms.count(t) for t in vec.terms]
+
+
+def test_feature_rows_are_packed_exactly_and_small():
+    for name, numbers, width in (("indices", [3, 255], 1), ("indices", [3, 256], 2), ("indices", [70_000], 4), ("values", [1.0, 200.0], 1), ("values", [0.5, 300.0], 8)):
+        data = newton._bytes(name, numbers)
+        assert len(data) == width * len(numbers) and newton._numbers(name, data, len(numbers)).tolist() == numbers
